@@ -244,7 +244,7 @@ def chi2_sf(x: Column, dof: int) -> Column:
         return base
     term = F.sqrt(2 * x / math.pi) * F.exp(-half)
     total = term
-    for j in range(2, (dof + 1) // 2 + 1):
+    for j in range(2, (dof - 1) // 2 + 1):
         term = term * x / (2 * j - 1)
         total = total + term
     return base + total
