@@ -31,6 +31,8 @@ MAX_P_VALUE = 0.05
 MAX_FEATURE_VALUES = 30
 TOP_N = 40
 CATEGORY_COLUMNS = ("land", "buk", "negativ")
+# prepared columns the generated features are built from
+SOURCE_COLUMNS = ["belegdatum", "betrag_parsed", *CATEGORY_COLUMNS, "hinweise"]
 
 
 def pattern_rows(prepared: DataFrame) -> DataFrame:

@@ -16,7 +16,11 @@ class PatternJob:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.inp = Inputs(spark, base_dir)
-        self.rows = pt.pattern_rows(prepare_sheet(self.inp.sheets()).frame)
+        ensure_checkpoint_dir(spark)
+        # the pattern rows feed quantiles, top values, class totals and the
+        # crosstab: the few needed columns are cleaned once and materialized
+        rows = pt.pattern_rows(prepare_sheet(self.inp.sheets()).frame)
+        self.rows = rows.select("row_id", "target", *pt.SOURCE_COLUMNS).checkpoint(eager=True)
         self._plan = None
         self._totals = None
         self._crosstab = None

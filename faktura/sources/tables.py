@@ -38,8 +38,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source that arrives in fewer splits than the cluster has cores.
+
+    A table stored as one Parquet row group is read by a single task, and all
+    row-wise cleaning before the first shuffle would run there. Large inputs
+    already come in many splits and are left as they are (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def normalize_headers(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
