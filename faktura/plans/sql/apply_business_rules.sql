@@ -39,8 +39,8 @@ SELECT l.row_id,
     WHEN c.buk IS NOT NULL THEN 'Gutschriftsverfahren'
   END AS rule_label,
   CASE
-    WHEN (l.light_num = 1 OR l.light_text = '1') AND l.amount IS NOT NULL THEN 1.0
-    WHEN c.buk IS NOT NULL THEN 0.9
+    WHEN (l.light_num = 1 OR l.light_text = '1') AND l.amount IS NOT NULL THEN CAST(1.0 AS DOUBLE)
+    WHEN c.buk IS NOT NULL THEN CAST(0.9 AS DOUBLE)
   END AS rule_confidence
 FROM lines l
 LEFT JOIN credit_keys c ON l.buk = c.buk AND l.debitor = c.debitor
