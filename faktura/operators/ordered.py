@@ -83,36 +83,33 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
                     groups: list[str] | None = None) -> DataFrame:
     """Linearly interpolated quantiles of non-null ``value_col`` (per group).
 
-    Returns (groups..., p, value). The value at position (n-1)p between the
-    two neighbouring order statistics, as numpy's default interpolation.
+    Returns (groups..., p, value): the value at position (n-1)p between the two
+    neighbouring order statistics (numpy's default). The needed order
+    statistics are picked by an equi-join on (group, rank), so no group,
+    however large, is gathered into one task.
     """
     groups = groups or []
     vals = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("_v"))
     if groups:
-        ranked = rank_within(vals, groups, [F.col("_v").asc()], "_r").withColumnRenamed("_group_n", "_n")
+        ranked = rank_within(vals, groups, [F.col("_v").asc()], "_r")
+        sizes = ranked.groupBy(*groups).agg(F.max("_group_n").alias("_n"))
     else:
         ranked = global_rank(vals, [F.col("_v").asc()], "_r")
-        n_total = ranked.count()
-        ranked = ranked.withColumn("_n", F.lit(n_total))
-    pos = F.explode(F.array(*[F.struct(F.lit(float(p)).alias("p")) for p in probs])).alias("_q")
-    need = ranked.select(*groups, "_n").distinct() if groups else None
-    if need is None:
-        need = ranked.sparkSession.range(1).select(F.lit(n_total).cast("bigint").alias("_n"))
-    need = need.select(*groups, "_n", pos).select(
-        *groups, "_n", F.col("_q.p").alias("p"),
-        ((F.col("_n") - 1) * F.col("_q.p")).alias("_k"),
-    ).withColumns({"_lo": F.floor("_k") + 1, "_hi": F.ceil("_k") + 1})
-    hits = ranked.select(*groups, "_r", "_v").where(F.lit(True))
-    cond_lo = [F.col("n." + g).eqNullSafe(F.col("h." + g)) for g in groups]
-    joined = need.alias("n").join(
-        hits.alias("h"),
-        on=[*cond_lo, (F.col("h._r") == F.col("n._lo")) | (F.col("h._r") == F.col("n._hi"))],
-        how="left",
-    )
-    agg = joined.groupBy(*[F.col("n." + g).alias(g) for g in groups], F.col("n.p").alias("p")).agg(
-        F.max(F.when(F.col("h._r") == F.col("n._lo"), F.col("h._v"))).alias("_vlo"),
-        F.max(F.when(F.col("h._r") == F.col("n._hi"), F.col("h._v"))).alias("_vhi"),
-        F.first(F.col("n._k")).alias("_k"),
+        sizes = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    qs = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    need = sizes.where(F.col("_n") > 0).select(*groups, "_n", qs) \
+        .withColumn("_k", (F.col("_n") - 1) * F.col("p"))
+    picks = need.select(*groups, "p", "_k", F.explode(F.array(
+        F.struct((F.floor("_k") + 1).cast("bigint").alias("_at"), F.lit("lo").alias("_side")),
+        F.struct((F.ceil("_k") + 1).cast("bigint").alias("_at"), F.lit("hi").alias("_side")),
+    )).alias("_pick")).select(*groups, "p", "_k", "_pick.*")
+    cond = [F.col("q." + g).eqNullSafe(F.col("r." + g)) for g in groups] + [F.col("q._at") == F.col("r._r")]
+    hit = picks.alias("q").join(ranked.select(*groups, "_r", "_v").alias("r"), cond, "inner") \
+        .select(*[F.col("q." + g).alias(g) for g in groups], "q.p", "q._k", "q._side", "r._v")
+    agg = hit.groupBy(*groups, "p").agg(
+        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
+        F.max("_k").alias("_k"),
     )
     frac = F.col("_k") - F.floor("_k")
     return agg.select(*groups, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("value"))

@@ -75,9 +75,22 @@ class Catalog:
         return self.labels.index(label)
 
 
+_CATALOGS: dict[str, Catalog] = {}
+
+
 def read_catalog(spark: SparkSession, base_dir: str) -> Catalog:
-    """Load the small fixed action catalog to the driver (size checked)."""
-    df = read_table(spark, base_dir, "action_catalog").select("class_index", "label", "list_position")
+    """Load the small fixed action catalog to the driver (size checked).
+
+    The catalog is fixed, so it is read once per folder and process.
+    """
+    path = table_path(base_dir, "action_catalog")
+    if path not in _CATALOGS:
+        _CATALOGS[path] = _load_catalog(spark, path)
+    return _CATALOGS[path]
+
+
+def _load_catalog(spark: SparkSession, path: str) -> Catalog:
+    df = spark.read.parquet(path).select("class_index", "label", "list_position")
     rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
     if len(rows) > MAX_CATALOG_ROWS:
         raise ValueError("action catalog is too large to be a lookup table")
