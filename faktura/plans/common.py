@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faktura.conf.constants import TARGET_COL
 from faktura.functions.labels import canonical_label
 from faktura.functions.parsing import binary_light_label
+from faktura.operators.columns import align_to_schema
 from faktura.operators.history import rule_history_counts
 from faktura.operators.rules import RuleSet, apply_rules, load_rules
 from faktura.operators.scoring import score_lines
@@ -15,6 +16,10 @@ from faktura.sources.scores import latest_class_scores, latest_risk_scores
 from faktura.sources.tables import Catalog, prepare_session, read_catalog, read_sheet, read_table
 
 
+# Line columns the rules and the scoring read, with their types.
+RULE_INPUTS = {"row_id": "bigint", "ampel": "string", "betrag": "string", "buk": "string", "debitor": "string"}
+
+
 class Inputs:
     """Lazy access to the tables of one folder, with the session prepared."""
 
@@ -63,8 +68,8 @@ class Inputs:
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Hybrid scoring of raw lines (rules first, then restricted model)."""
-        cols = [c for c in ("row_id", "ampel", "betrag", "buk", "debitor") if c in lines.columns]
-        ruled = self.ruled(lines.select(*cols))
+        aligned = align_to_schema(lines, RULE_INPUTS).select(*RULE_INPUTS)
+        ruled = self.ruled(aligned)
         return score_lines(ruled, self.class_scores(), self.rules, self.catalog.labels)
 
     def scored_batch(self) -> DataFrame:
