@@ -34,27 +34,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank",
-                partitions: int | None = None) -> DataFrame:
-    """Add a 1-based rank by ``order``; ``order`` must be a total order."""
+def _tagged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Rows range-sorted by ``order`` with ``_mid`` (partition id and index),
+    checkpointed so that every later read sees the same partitions."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    return (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    sizes = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _pid() -> Column:
+    return F.shiftright(F.col("_mid"), _LOCAL_BITS)
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank",
+                partitions: int | None = None) -> DataFrame:
+    """Add a 1-based rank by ``order``; ``order`` must be a total order."""
+    tagged = _tagged(df, order, partitions)
+    sizes = tagged.groupBy(_pid().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: the running total over partitions is tiny
     offsets = sizes.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(pid, _LOCAL_BITS)
+    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
     return (
-        tagged.withColumn("_pid", pid)
+        tagged.withColumn("_pid", _pid())
         .join(F.broadcast(offsets), "_pid")
         .withColumn(rank_col, F.col("_offset") + local + 1)
         .drop("_pid", "_offset", "_mid")
@@ -118,20 +127,17 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
 def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column]) -> DataFrame:
     """Running sums in ``order`` (inclusive), computed without a single-task window.
 
-    Rows are globally ranked; per-partition totals (one row per partition)
-    give each partition's offset, and a window inside each partition of the
-    ranked data adds the local part.
+    The rows are range-sorted once; per-partition totals (one row per
+    partition) give each partition's offset, and a window inside each sorted
+    partition adds the local part.
     """
     base = df.withColumns({"_s_" + k: v for k, v in sums.items()})
-    ranked = global_rank(base, order, "_grank")
-    spark = df.sparkSession
-    n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = ranked.repartitionByRange(n_part, F.col("_grank")).withColumn("_b", F.spark_partition_id())
-    bucketed = bucketed.checkpoint(eager=True)
-    totals = bucketed.groupBy("_b").agg(*[F.sum("_s_" + k).alias("_t_" + k) for k in sums])
-    w_all = Window.orderBy("_b")
-    offsets = totals.select("_b", *[(F.sum("_t_" + k).over(w_all) - F.col("_t_" + k)).alias("_o_" + k) for k in sums])
-    w = Window.partitionBy("_b").orderBy("_grank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed.join(F.broadcast(offsets), "_b")
+    tagged = _tagged(base, order).withColumn("_pid", _pid())
+    totals = tagged.groupBy("_pid").agg(*[F.sum("_s_" + k).alias("_t_" + k) for k in sums])
+    w_all = Window.orderBy("_pid")
+    offsets = totals.select("_pid", *[(F.sum("_t_" + k).over(w_all) - F.col("_t_" + k)).alias("_o_" + k)
+                                      for k in sums])
+    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged.join(F.broadcast(offsets), "_pid")
     out = out.withColumns({k: F.col("_o_" + k) + F.sum("_s_" + k).over(w) for k in sums})
-    return out.drop("_b", "_grank", *["_s_" + k for k in sums], *["_o_" + k for k in sums])
+    return out.drop("_pid", "_mid", *["_s_" + k for k in sums], *["_o_" + k for k in sums])

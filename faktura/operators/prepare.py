@@ -69,6 +69,15 @@ def prepare_invoices(sheet: DataFrame, drop_columns: list[str] | None = None) ->
     return PreparedSheet(prepared.drop(*drop_columns), list(drop_columns))
 
 
+def prepared_lines(sheet: DataFrame) -> DataFrame:
+    """Cleaned and parsed lines with every column kept.
+
+    Jobs that read a few prepared columns skip the all-null detection, which
+    would cost a pass of its own; an all-null column simply stays null.
+    """
+    return prepare_invoices(sheet, drop_columns=[]).frame
+
+
 # ----------------------------------------------------------------------------
 # Declared-schema typing of the binary risk trainer.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faktura.operators import patterns as pt
 from faktura.operators.ordered import ensure_checkpoint_dir
-from faktura.operators.prepare import prepare_invoices as prepare_sheet
+from faktura.operators.prepare import prepared_lines
 from faktura.plans.common import Inputs
 
 
@@ -19,7 +19,7 @@ class PatternJob:
         ensure_checkpoint_dir(spark)
         # the pattern rows feed quantiles, top values, class totals and the
         # crosstab: the few needed columns are cleaned once and materialized
-        rows = pt.pattern_rows(prepare_sheet(self.inp.sheets()).frame)
+        rows = pt.pattern_rows(prepared_lines(self.inp.sheets()))
         self.rows = rows.select("row_id", "target", *pt.SOURCE_COLUMNS).checkpoint(eager=True)
         self._plan = None
         self._totals = None

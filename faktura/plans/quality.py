@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faktura.operators import quality as q
-from faktura.operators.prepare import prepare_invoices as prepare_sheet
+from faktura.operators.prepare import prepared_lines
 from faktura.plans.common import Inputs
 
 
@@ -25,11 +25,11 @@ def write_validated(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.check_constraints(prepare_sheet(Inputs(spark, base_dir).sheets()).frame)
+    return q.check_constraints(prepared_lines(Inputs(spark, base_dir).sheets()))
 
 
 def conditional_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.conditional_share(prepare_sheet(Inputs(spark, base_dir).sheets()).frame)
+    return q.conditional_share(prepared_lines(Inputs(spark, base_dir).sheets()))
 
 
 def mask_sensitive_columns(spark: SparkSession, base_dir: str) -> DataFrame:
