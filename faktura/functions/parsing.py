@@ -30,6 +30,15 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 DATE_PATTERNS = ["d.M.yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy"]
+# Shape of each pattern: a value is only handed to the parser when it has the
+# right shape, so failed parses (costly exceptions in the JVM) stay rare.
+DATE_SHAPES = {
+    "d.M.yyyy": r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "M.d.yyyy": r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$",
+}
 
 
 def _c(col) -> Column:
@@ -98,12 +107,18 @@ def parse_date(col, patterns=DATE_PATTERNS) -> Column:
     Impossible dates and other text give null.
     """
     c = strip(col)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in patterns])
+    return F.coalesce(*[_shaped_parse(c, p) for p in patterns])
+
+
+def _shaped_parse(c: Column, pattern: str) -> Column:
+    parsed = F.try_to_timestamp(c, F.lit(pattern))
+    shape = DATE_SHAPES.get(pattern)
+    return F.when(c.rlike(shape), parsed) if shape else parsed
 
 
 def parse_date_month_first(col) -> Column:
     """d.m.yyyy values read as m.d.yyyy (the fallback reading)."""
-    return F.try_to_timestamp(strip(col), F.lit("M.d.yyyy"))
+    return _shaped_parse(strip(col), "M.d.yyyy")
 
 
 def parse_iso_datetime(col) -> Column:
