@@ -54,17 +54,23 @@ def score_histogram(ev: DataFrame) -> DataFrame:
 
 
 def roc_pr_auc(ev: DataFrame) -> DataFrame:
-    """ROC area (ties count one half) and step-wise average precision."""
-    tot = ev.agg(F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") != 1).alias("N")).first()
-    x = score_histogram(ev).withColumns({"P": F.lit(tot["P"]), "N": F.lit(tot["N"])})
-    below = F.col("N") - F.col("cum_neg")
-    auc_term = F.col("pos") * (below + 0.5 * F.col("neg"))
-    ap_term = F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    agg = x.agg(F.sum(auc_term).alias("a"), F.sum(ap_term).alias("b"),
-                F.first("P").alias("P"), F.first("N").alias("N"))
+    """ROC area (ties count one half) and step-wise average precision.
+
+    Both come from one aggregate over the score histogram: with P positives,
+    N negatives and running counts in descending score order,
+    sum pos * (N - cum_neg + neg / 2) = N P - sum pos * cum_neg + sum pos * neg / 2.
+    """
+    h = score_histogram(ev)
+    agg = h.agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+        F.sum(F.col("pos") * F.col("cum_neg")).alias("pc"), F.sum(F.col("pos") * F.col("neg")).alias("pn"),
+        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap"),
+    )
+    p, n = F.col("P").cast("double"), F.col("N").cast("double")
+    auc = (n * p - F.col("pc") + 0.5 * F.col("pn")) / (p * n)
     return agg.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("a") / (F.col("P") * F.col("N"))).alias("roc_auc"),
-        F.when(F.col("P") > 0, F.col("b") / F.col("P")).alias("average_precision"),
+        F.when((p > 0) & (n > 0), auc).alias("roc_auc"),
+        F.when(p > 0, F.col("ap") / p).alias("average_precision"),
     )
 
 
