@@ -104,12 +104,19 @@ def fit_top_values(rows: DataFrame, cols=CATEGORY_COLUMNS, k: int = TOP_K) -> di
         F.struct(F.lit(c).alias("c"), F.coalesce(F.col(c), F.lit("nan")).alias("v")) for c in cols
     ])).alias("kv")).select("kv.*")
     counts = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-    # one row per distinct value of each column; only k per column reach the driver
-    w = Window.partitionBy("c").orderBy(F.col("n").desc(), F.col("v").asc())
-    best = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).collect()
+    return top_k_per_column(counts, cols, k)
+
+
+def top_k_per_column(counts: DataFrame, cols, k: int) -> dict[str, list[str]]:
+    """The k most frequent values of each column from (c, v, n) counts (ties:
+    smaller value); one distributed top-k per column, only k rows each reach
+    the driver."""
+    parts = [counts.where(F.col("c") == c).orderBy(F.col("n").desc(), F.col("v").asc()).limit(k) for c in cols]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
     top = {c: [] for c in cols}
-    for r in sorted(best, key=lambda r: (r["c"], r["_r"])):
+    for r in sorted(union.collect(), key=lambda r: (r["c"], -r["n"], r["v"])):
         top[r["c"]].append(r["v"])
     return top
 
