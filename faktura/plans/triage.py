@@ -36,6 +36,15 @@ def load_invoice_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*[c for c in SHEET_COLUMNS if c in df.columns])
 
 
+def write_staging(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[dict[str, dict[str, str]], list[str]]:
+    """Write the unioned staging table; returns the header mapping per source
+    and the sources that could not be read."""
+    Inputs(spark, base_dir)
+    df, mappings, failed = load_sources(spark, base_dir)
+    df.select(*[c for c in SHEET_COLUMNS if c in df.columns]).write.mode("overwrite").parquet(f"{out_dir}/staging")
+    return mappings, failed
+
+
 def prepare_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned labelled sheet with parsed amount, dates and day difference."""
     inp = Inputs(spark, base_dir)
@@ -62,6 +71,11 @@ def rule_history_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).rule_history()
 
 
+def write_rule_history(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the history-rule state; batch and streaming scoring can read it back."""
+    Inputs(spark, base_dir).rule_history().write.mode("overwrite").parquet(f"{out_dir}/rule_history_counts")
+
+
 def apply_business_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """First matching rule per batch line with its label and confidence."""
     inp = Inputs(spark, base_dir)
@@ -81,19 +95,36 @@ def rule_condition_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     return condition_trace(ruled, inp.rules)
 
 
-def build_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History and response-rate features of every batch line."""
-    inp = Inputs(spark, base_dir)
+def _history_state(inp: Inputs):
     # label from the raw text; keys and flags from the cleaned text
     history = clean_strings(inp.sheets()).withColumn(
         "label", canonical_label(F.col(TARGET_COL), inp.catalog.labels))
-    state = fit_history(history.select("buk", "debitor", "label", "ampel", "rueckmeldung_erhalten"))
+    return fit_history(history.select("buk", "debitor", "label", "ampel", "rueckmeldung_erhalten"))
+
+
+HISTORY_FEATURES = [
+    "row_id", "hist_most_frequent_action", "hist_action_diversity", "hist_gutschrift_count",
+    "massnahme_success_rate_buk_debitor", "overall_response_rate", "massnahme_success_rate_ampel",
+]
+
+
+def build_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History and response-rate features of every batch line."""
+    inp = Inputs(spark, base_dir)
+    state = _history_state(inp)
     lines = clean_strings(inp.batch()).select("row_id", "buk", "debitor", "ampel")
-    feats = apply_history(lines, state)
-    return feats.select(
-        "row_id", "hist_most_frequent_action", "hist_action_diversity", "hist_gutschrift_count",
-        "massnahme_success_rate_buk_debitor", "overall_response_rate", "massnahme_success_rate_ampel",
-    )
+    return apply_history(lines, state).select(*HISTORY_FEATURES)
+
+
+def write_history_features(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the fitted group and light state tables and the batch features."""
+    inp = Inputs(spark, base_dir)
+    state = _history_state(inp)
+    state.groups.write.mode("overwrite").parquet(f"{out_dir}/history_state")
+    state.lights.withColumn("overall_rate", F.lit(state.overall_rate)).write.mode("overwrite") \
+        .parquet(f"{out_dir}/response_rate_state")
+    lines = clean_strings(inp.batch()).select("row_id", "buk", "debitor", "ampel")
+    apply_history(lines, state).select(*HISTORY_FEATURES).write.mode("overwrite").parquet(f"{out_dir}/history_features")
 
 
 def score_invoice_batch(spark: SparkSession, base_dir: str) -> DataFrame:
