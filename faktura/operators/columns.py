@@ -4,10 +4,10 @@ per-row helpers of the scoring path."""
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql import functions as F
 
-from faktura.functions.parsing import parse_amount, strip
+from faktura.functions.parsing import days_between, parse_amount, parse_traffic_light, strip
 
 # Headers that mean the same column (alias -> canonical name).
 COLUMN_ALIASES = {"Manahme_2025": "Massnahme_2025"}
@@ -110,7 +110,6 @@ def format_date_de(col) -> Column:
 
 def derive_due_and_light(df: DataFrame) -> DataFrame:
     """Derived columns: days until due and the traffic light as a code."""
-    from faktura.functions.parsing import days_between, parse_traffic_light
     out = df
     if {"belegdatum", "faellig"} <= set(df.columns):
         out = out.withColumn("tage_bis_faellig", days_between("belegdatum", "faellig"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faktura.functions.formatting import month_de, quarter_label, weekday_de, weekend_de
@@ -286,7 +286,6 @@ def significant_patterns(cp: DataFrame, chi: DataFrame, top_n: int = TOP_N, min_
             | (F.abs(F.col("delta")) >= 0.05)) & (F.col("p_value") <= max_p)
     order = [F.abs(F.col("delta")).desc(), F.col("support").desc(), F.col("feature"), F.col("value"), F.col("target")]
     top = x.where(keep).orderBy(*order).limit(top_n)
-    from pyspark.sql import Window
     # at most top_n rows remain, so a single ordered window is small
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).alias("rank"), "feature", "value", "target", "probability",

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import TARGET_COL
-from faktura.functions.labels import canonical_label
+from faktura.functions.labels import canonical_label, label_array
 from faktura.functions.parsing import binary_light_label
 from faktura.operators.columns import align_to_schema
 from faktura.operators.history import rule_history_counts
 from faktura.operators.rules import RuleSet, apply_rules, load_rules
-from faktura.operators.scoring import score_lines
+from faktura.operators.scoring import argmax_index, score_lines
 from faktura.sources.scores import latest_class_scores, latest_risk_scores
 from faktura.sources.tables import Catalog, prepare_session, read_catalog, read_sheet, read_table
 
@@ -78,8 +78,6 @@ class Inputs:
     def action_eval_rows(self) -> DataFrame:
         """Labelled history lines with a known canonical action and latest
         non-null class probabilities: row_id, actual, probabilities, predicted."""
-        from faktura.functions.labels import label_array
-        from faktura.operators.scoring import argmax_index
         labels = label_array(self.catalog.labels)
         lab = self.labelled_sheets().where(F.col("label") != "Unbekannt").select("row_id", F.col("label").alias("actual"))
         probs = self.class_scores().select("row_id", "class_probabilities")

@@ -7,7 +7,9 @@ function taking an output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import TARGET_COL
@@ -16,7 +18,8 @@ from faktura.functions.labels import canonical_label, label_array
 from faktura.functions.parsing import clean_text, parse_amount
 from faktura.operators.history import apply_history, fit_history
 from faktura.operators.ordered import global_rank
-from faktura.operators.prepare import clean_strings, prepare_invoices as prepare_sheet
+from faktura.operators.prepare import clean_strings
+from faktura.operators.prepare import prepare_invoices as prepare_sheet
 from faktura.operators.rules import condition_trace
 from faktura.operators.scoring import SCORED_COLUMNS, top_k_labels
 from faktura.plans.common import Inputs
@@ -145,7 +148,6 @@ def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _whole():
-    from pyspark.sql import Window
     # the grouped table holds one row per rule source (a handful)
     return Window.partitionBy(F.lit(1))
 
@@ -162,7 +164,6 @@ def top_predictions(spark: SparkSession, base_dir: str, n: int = 50) -> DataFram
     """The ``n`` most confident scored batch lines for the overview."""
     scored = score_invoice_batch(spark, base_dir)
     top = scored.orderBy(F.col("final_confidence").desc_nulls_last(), F.col("row_id").asc()).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("final_confidence").desc_nulls_last(), F.col("row_id").asc())
     # at most n rows remain, so this window is small
     return top.select(
@@ -182,7 +183,6 @@ def review_queue_top_share(spark: SparkSession, base_dir: str, share: float = 0.
 
 
 def _budget(n: int, k: float) -> int:
-    import math
     if not (0 < k <= 1):
         raise ValueError("k must lie in (0, 1]")
     return max(1, math.ceil(n * k))

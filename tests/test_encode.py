@@ -5,8 +5,6 @@ from __future__ import annotations
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
-
 from faktura.operators import encode
 
 
@@ -80,4 +78,3 @@ def test_one_hot_positions(spark):
     cw = {r.label: r.weight for r in encode.class_weights(
         spark.createDataFrame([("a",), ("a",), ("b",)], "label string")).collect()}
     assert cw["a"] == pytest.approx(3 / 4) and cw["b"] == pytest.approx(3 / 2)
-    assert F is not None
