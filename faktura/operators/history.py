@@ -1,9 +1,9 @@
 """History state per (company code, debtor) and response rates.
 
-The state is fitted on labelled lines and joined to new lines. Fitting is a
-two-level aggregation: first per (buk, debitor, label) with a map-side
-combine, so a hot debtor holding a large share of lines is reduced before
-the shuffle, then per (buk, debitor) on the already small result. Applying
+The state is fitted on labelled lines and joined to new lines. Fitting reads
+the lines once and reduces them per (buk, debitor, label, light) with a
+map-side combine, so a hot debtor holding a large share of lines is reduced
+before the shuffle; the group and light states come from that small table. Applying
 the state is a left join on the keys; adaptive execution broadcasts the state
 when its measured size allows and otherwise splits skewed key partitions.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import CREDIT_NOTE_ACTION, TRUTHY_FLAGS
+from faktura.operators.ordered import ensure_checkpoint_dir
 
 HISTORY_KEYS = ["buk", "debitor"]
 MIN_RATE_SAMPLES = 3
@@ -38,14 +39,19 @@ def fit_history(history: DataFrame, label_col: str = "label",
                 credit_label: str = CREDIT_NOTE_ACTION) -> HistoryState:
     """Fit the per-group history and response-rate state.
 
-    ``history`` holds cleaned keys, a label column and the cleaned response
-    flag text. The overall response rate is a single number computed from the
-    small per-light state, not from the raw lines.
+    ``history`` holds cleaned keys, a label column, the cleaned traffic light
+    and the cleaned response flag text. The lines are read once: they are
+    reduced (map-side first) to counts per (buk, debitor, label, light), a
+    table far smaller than the lines, which is materialized; the group state,
+    the per-light state and the overall response rate all derive from it.
     """
-    per_label = history.groupBy(*HISTORY_KEYS, label_col).agg(
+    fine = history.groupBy(*HISTORY_KEYS, label_col, "ampel").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum(responded().cast("long")).alias("resp"),
     )
+    ensure_checkpoint_dir(history.sparkSession)
+    fine = fine.checkpoint(eager=True)
+    per_label = fine.groupBy(*HISTORY_KEYS, label_col).agg(F.sum("cnt").alias("cnt"), F.sum("resp").alias("resp"))
     groups = per_label.groupBy(*HISTORY_KEYS).agg(
         # smallest (-count, label): most frequent label, ties to the smallest label
         F.min(F.struct((-F.col("cnt")).alias("neg"), F.col(label_col).alias("lbl"))).alias("_mode"),
@@ -54,10 +60,8 @@ def fit_history(history: DataFrame, label_col: str = "label",
         F.sum("cnt").alias("n"),
         F.sum("resp").alias("responded"),
     ).select(*HISTORY_KEYS, F.col("_mode.lbl").alias("mode"), "diversity", "credit_count", "n", "responded")
-    lights = history.groupBy("ampel").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(responded().cast("long")).alias("responded"),
-    )
-    tot = lights.agg(F.sum("n").alias("n"), F.sum("responded").alias("r")).first()
+    lights = fine.groupBy("ampel").agg(F.sum("cnt").alias("n"), F.sum("resp").alias("responded"))
+    tot = fine.agg(F.sum("cnt").alias("n"), F.sum("resp").alias("r")).first()
     overall = (tot["r"] / tot["n"]) if tot["n"] else NEUTRAL_RATE
     return HistoryState(groups, lights, float(overall))
 
