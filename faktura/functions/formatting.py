@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import MONTHS_DE, UNKNOWN_ACTION, WEEKDAYS_DE
+from faktura.functions.labels import pick
 
 
 def _c(col) -> Column:
@@ -39,7 +40,7 @@ def confidence_text(col) -> Column:
 
 def weekday_de(ts) -> Column:
     names = F.array(*[F.lit(n) for n in WEEKDAYS_DE])
-    return F.coalesce(F.element_at(names, F.weekday(_c(ts)) + 1), F.lit(UNKNOWN_ACTION))
+    return F.coalesce(pick(names, F.weekday(_c(ts)) + 1), F.lit(UNKNOWN_ACTION))
 
 
 def weekend_de(ts) -> Column:
@@ -49,7 +50,7 @@ def weekend_de(ts) -> Column:
 
 def month_de(ts) -> Column:
     names = F.array(*[F.lit(n) for n in MONTHS_DE])
-    return F.coalesce(F.element_at(names, F.month(_c(ts))), F.lit(UNKNOWN_ACTION))
+    return F.coalesce(pick(names, F.month(_c(ts))), F.lit(UNKNOWN_ACTION))
 
 
 def quarter_label(ts) -> Column:

@@ -91,3 +91,12 @@ def normalise_class_name(col) -> Column:
 def label_array(labels: list[str]) -> Column:
     """Literal array of labels; element i is the label of class index i."""
     return F.array(*[F.lit(lbl) for lbl in labels])
+
+
+def pick(arr: Column, index: Column) -> Column:
+    """Element at a 1-based index, null when the index is null.
+
+    The null guard is explicit: a computed null index must never select an
+    element.
+    """
+    return F.when(index.isNotNull(), F.element_at(arr, index))

@@ -86,7 +86,7 @@ def positive_score(probs: Column, labels: list[str]) -> Column:
     largest probability."""
     if len(labels) == 2:
         idx = next((i for i, lbl in enumerate(labels) if str(lbl) in POSITIVE_LABELS), 1)
-        return F.element_at(probs, idx + 1) * 100
+        return F.element_at(probs, F.lit(idx + 1)) * 100
     return F.array_max(probs) * 100
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faktura.functions.formatting import clip01
-from faktura.functions.labels import label_array, normalise_class_name
+from faktura.functions.labels import label_array, normalise_class_name, pick
 from faktura.operators.rules import RuleSet
 from faktura.sources.scores import latest_class_scores
 
@@ -95,12 +95,12 @@ def score_lines(ruled: DataFrame, class_scores: DataFrame, rules: RuleSet,
         .when(defers, F.concat(F.lit(RESTRICTED_PREFIX), F.coalesce(F.col("ampel"), F.lit(""))))
         .otherwise(F.col("rule_name"))
     )
-    rule_pred = F.when(defers, F.element_at(labels, r_idx + 1)).otherwise(F.col("rule_label"))
+    rule_pred = F.when(defers, pick(labels, r_idx + 1)).otherwise(F.col("rule_label"))
     rule_conf = F.when(defers, r_val).otherwise(F.col("rule_confidence"))
     scored = joined.withColumn("_allowed", allowed_col).select(
         "row_id",
-        F.element_at(labels, ml_idx + 1).alias("ml_prediction"),
-        F.element_at(probs, ml_idx + 1).alias("ml_confidence"),
+        pick(labels, ml_idx + 1).alias("ml_prediction"),
+        pick(probs, ml_idx + 1).alias("ml_confidence"),
         rule_source.alias("rule_source"),
         F.when(rule_source.isNotNull(), rule_pred).alias("rule_prediction"),
         F.when(rule_source.isNotNull(), rule_conf).alias("rule_confidence"),

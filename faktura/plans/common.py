@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import TARGET_COL
-from faktura.functions.labels import canonical_label, label_array
+from faktura.functions.labels import canonical_label, label_array, pick
 from faktura.functions.parsing import binary_light_label
 from faktura.operators.columns import align_to_schema
 from faktura.operators.history import rule_history_counts
@@ -83,7 +83,7 @@ class Inputs:
         probs = self.class_scores().select("row_id", "class_probabilities")
         joined = lab.join(probs, "row_id", "inner")
         return joined.withColumn(
-            "predicted", F.element_at(labels, argmax_index(F.col("class_probabilities")) + 1))
+            "predicted", pick(labels, argmax_index(F.col("class_probabilities")) + 1))
 
     def hybrid_eval_rows(self) -> DataFrame:
         """Action evaluation rows scored exactly like batch lines, with actual."""
