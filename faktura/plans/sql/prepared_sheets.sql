@@ -7,6 +7,8 @@ WITH c AS (
     lower(NULLIF(trim(CASE WHEN betrag IN ('', ' ', '-', '_', 'n/a', 'na', 'nan', 'None') THEN NULL ELSE betrag END), '')) AS betrag,
     lower(NULLIF(trim(CASE WHEN belegdatum IN ('', ' ', '-', '_', 'n/a', 'na', 'nan', 'None') THEN NULL ELSE belegdatum END), '')) AS belegdatum,
     lower(NULLIF(trim(CASE WHEN faellig IN ('', ' ', '-', '_', 'n/a', 'na', 'nan', 'None') THEN NULL ELSE faellig END), '')) AS faellig,
+    lower(NULLIF(trim(CASE WHEN hinweise IN ('', ' ', '-', '_', 'n/a', 'na', 'nan', 'None') THEN NULL ELSE hinweise END), '')) AS hinweise,
+    lower(NULLIF(trim(CASE WHEN negativ IN ('', ' ', '-', '_', 'n/a', 'na', 'nan', 'None') THEN NULL ELSE negativ END), '')) AS negativ,
     massnahme_2025
   FROM invoice_sheets
 ), p AS (
@@ -23,7 +25,7 @@ WITH c AS (
          WHEN regexp_full_match(faellig, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(faellig, '%m/%d/%Y') END AS due
   FROM c
 )
-SELECT row_id, land, buk, ampel, massnahme_2025, issue AS belegdatum, due AS faellig,
+SELECT row_id, land, buk, ampel, hinweise, negativ, massnahme_2025, issue AS belegdatum, due AS faellig,
   CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(amount_text AS DOUBLE) END AS betrag_parsed,
   CAST(floor(date_diff('second', issue, due) / 86400.0) AS BIGINT) AS tage_bis_faellig,
   CASE WHEN regexp_matches(ampel, '[0-9]') THEN TRY_CAST(regexp_extract(ampel, '([0-9]+)', 1) AS INTEGER)
