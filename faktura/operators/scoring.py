@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faktura.functions.formatting import clip01
-from faktura.functions.labels import label_array, normalise_class_name, pick
+from faktura.functions.labels import label_array, pick
 from faktura.operators.rules import RuleSet
-from faktura.sources.scores import latest_class_scores
 
 RESTRICTED_PREFIX = "ml_restricted_"
 
@@ -127,9 +126,3 @@ def top_k_labels(probs: Column, labels: Column, k: int, exclude: Column | None =
     ranked = F.slice(F.array_sort(items), 1, k)
     return F.transform(ranked, lambda s: F.struct(
         F.element_at(labels, s["idx"] + 1).alias("label"), s["p"].alias("probability"), s["idx"].alias("idx")))
-
-
-__all__ = [
-    "score_lines", "scored_columns", "argmax_index", "restricted_choice", "top_k_labels",
-    "latest_class_scores", "normalise_class_name",
-]

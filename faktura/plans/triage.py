@@ -7,8 +7,6 @@ function taking an output folder.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from faktura.conf.constants import TARGET_COL
 from faktura.functions.formatting import confidence_text, format_currency_de
 from faktura.functions.labels import canonical_label, label_array
 from faktura.functions.parsing import clean_text, parse_amount
+from faktura.operators.evaluation import budget
 from faktura.operators.history import apply_history, fit_history
 from faktura.operators.ordered import global_rank
 from faktura.operators.prepare import clean_strings
@@ -143,15 +142,11 @@ def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and share per rule source (null = plain model)."""
     scored = score_invoice_batch(spark, base_dir)
     counts = scored.groupBy("rule_source").agg(F.count(F.lit(1)).alias("lines"))
-    total = F.sum("lines").over(_whole())
+    # one row per rule source (a handful): the total over them is a tiny window
+    total = F.sum("lines").over(Window.partitionBy(F.lit(1)))
     return counts.select("rule_source", "lines", (F.col("lines") / total).alias("share"))
 
 
-def _whole():
-    # the grouped table holds one row per rule source (a handful)
-    return Window.partitionBy(F.lit(1))
-
-
 def prediction_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored batch lines per final action, most frequent first."""
     scored = score_invoice_batch(spark, base_dir).where(F.col("final_prediction").isNotNull())
@@ -176,18 +171,11 @@ def review_queue_top_share(spark: SparkSession, base_dir: str, share: float = 0.
     """Least confident share of scored batch lines, ranked for review."""
     scored = score_invoice_batch(spark, base_dir).select("row_id", "review_score", "final_prediction")
     ranked = global_rank(scored, [F.col("review_score").desc(), F.col("row_id").desc()], "queue_position")
-    n = ranked.count()
-    budget = _budget(n, share)
-    return ranked.where(F.col("queue_position") <= budget).select(
+    limit = budget(ranked.count(), share)
+    return ranked.where(F.col("queue_position") <= limit).select(
         "queue_position", "row_id", "review_score", "final_prediction")
 
 
-def _budget(n: int, k: float) -> int:
-    if not (0 < k <= 1):
-        raise ValueError("k must lie in (0, 1]")
-    return max(1, math.ceil(n * k))
-
-
 def alternative_actions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Three most probable model actions other than the final one, per line."""
     inp = Inputs(spark, base_dir)
