@@ -34,13 +34,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+# Target size of one range-sorted partition.
+RANGE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame, target_bytes: int = RANGE_PARTITION_BYTES) -> int:
+    """Partitions for a global sort: the optimizer's size estimate of ``df``
+    split into pieces of about ``target_bytes``, never fewer than the
+    session's shuffle partitions. Adaptive execution can merge partitions but
+    not split a range partition, so the count is chosen before the sort."""
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate: keep the session setting
+        return floor
+    return max(floor, min(size // target_bytes + 1, 1 << 20))
+
+
 def _tagged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Rows range-sorted by ``order`` with ``_mid`` (partition id and index),
     checkpointed so that every later read sees the same partitions."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = range_partitions(df)
     return (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
