@@ -63,3 +63,17 @@ def slugify(col, default: str = "massnahme") -> Column:
     s = F.regexp_replace(F.translate(_c(col), "äöüÄÖÜß", "aouAOUs"), r"[^0-9A-Za-z]+", "_")
     s = F.regexp_replace(s, r"^_+|_+$", "")
     return F.when((s.isNull()) | (s == ""), F.lit(default)).otherwise(s)
+
+
+def plain_number_text(col) -> Column:
+    """A double as plain decimal text (``15000000.0``, ``1234.56``).
+
+    Spark writes doubles of 1e7 and more in scientific notation; in that range
+    the value is written from its decimal form instead, with trailing zeros
+    trimmed to one decimal place.
+    """
+    x = _c(col)
+    dec = x.cast("decimal(38,6)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(dec, "0+$", ""), "\\.$", ".0")
+    large = (F.abs(x) >= 1e7) & (F.abs(x) < 1e16)
+    return F.when(large, trimmed).otherwise(x.cast("string"))

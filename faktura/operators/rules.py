@@ -18,6 +18,7 @@ import yaml
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faktura.functions.formatting import plain_number_text
 from faktura.functions.parsing import FLOAT_TEXT, coerce_rule_amount, parse_amount, strip, to_double
 
 DEFAULT_RULES_PATH = Path(__file__).resolve().parent.parent / "conf" / "business_rules.yaml"
@@ -256,10 +257,11 @@ def condition_trace(lines: DataFrame, rules: RuleSet) -> DataFrame:
         conds = r.conditions[:1] if r.kind == "simple" else r.conditions
         items = []
         for i, c in enumerate(conds, start=1):
-            val, _ = value_of(c.field)
+            val, numeric = value_of(c.field)
+            text = plain_number_text(val) if numeric else val.cast("string")
             items.append(F.struct(
                 F.lit(i).alias("cond_no"), F.lit(c.field).alias("field"), F.lit(c.operator).alias("operator"),
-                F.lit(str(c.value)).alias("target"), val.cast("string").alias("value"),
+                F.lit(str(c.value)).alias("target"), text.alias("value"),
                 condition_column(c, value_of).alias("matched"),
             ))
         branches.append((r.name, F.array(*items)))

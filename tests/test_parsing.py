@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import CANONICAL_ACTIONS, GERMAN_STOPWORDS
-from faktura.functions.formatting import confidence_text, format_currency_de
+from faktura.functions.formatting import confidence_text, format_currency_de, plain_number_text
 from faktura.functions.labels import canonical_label, label_key_py, normalize_header
 from faktura.functions.parsing import (
     clean_text, coerce_rule_amount, parse_amount, parse_date, parse_flag, parse_iso_datetime,
@@ -91,3 +91,8 @@ def test_german_texts(spark):
     assert _one(spark, [12345.5, -300.0, None], format_currency_de, "s double") == ["12.345,50€", "-300,00€", "n/a"]
     assert _one(spark, [0.85, None, 0.955, 0.5, 1.7], confidence_text, "s double") == [
         "Hoch (85%)", "Sehr hoch (100%)", "Sehr hoch (96%)", "Niedrig (50%)", "Sehr hoch (100%)"]
+
+
+def test_plain_number_text(spark):
+    got = _one(spark, [15000000.0, 1234.56, 50000.0, -25000000.5, None], plain_number_text, "s double")
+    assert got == ["15000000.0", "1234.56", "50000.0", "-25000000.5", None]
