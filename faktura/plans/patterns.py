@@ -107,5 +107,5 @@ def mine_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_insights(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    mine_patterns(spark, base_dir).coalesce(1).write.mode("overwrite").option("header", True) \
+    mine_patterns(spark, base_dir).coalesce(1).write.mode("errorifexists").option("header", True) \
         .csv(f"{out_dir}/pattern_insights")

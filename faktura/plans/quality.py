@@ -20,8 +20,8 @@ def write_validated(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     inp = Inputs(spark, base_dir)
     checked = q.validate_lines(inp.batch())
     lines = inp.batch().join(checked, "row_id")
-    lines.where("accepted").drop("errors", "warnings", "accepted").write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    lines.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    lines.where("accepted").drop("errors", "warnings", "accepted").write.mode("errorifexists").parquet(f"{out_dir}/accepted")
+    lines.where(~F.col("accepted")).drop("accepted").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def write_staging(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[dic
     and the sources that could not be read."""
     Inputs(spark, base_dir)
     df, mappings, failed = load_sources(spark, base_dir)
-    df.select(*[c for c in SHEET_COLUMNS if c in df.columns]).write.mode("overwrite").parquet(f"{out_dir}/staging")
+    df.select(*[c for c in SHEET_COLUMNS if c in df.columns]).write.mode("errorifexists").parquet(f"{out_dir}/staging")
     return mappings, failed
 
 
@@ -57,7 +57,7 @@ def write_prepared(spark: SparkSession, base_dir: str, out_dir: str) -> list[str
     """Write the prepared sheet; returns the dropped all-null columns to reuse."""
     inp = Inputs(spark, base_dir)
     prepared = prepare_sheet(inp.sheets())
-    prepared.frame.write.mode("overwrite").parquet(f"{out_dir}/prepared_invoices")
+    prepared.frame.write.mode("errorifexists").parquet(f"{out_dir}/prepared_invoices")
     return prepared.dropped
 
 
@@ -75,7 +75,7 @@ def rule_history_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_rule_history(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the history-rule state; batch and streaming scoring can read it back."""
-    Inputs(spark, base_dir).rule_history().write.mode("overwrite").parquet(f"{out_dir}/rule_history_counts")
+    Inputs(spark, base_dir).rule_history().write.mode("errorifexists").parquet(f"{out_dir}/rule_history_counts")
 
 
 def apply_business_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,11 +122,11 @@ def write_history_features(spark: SparkSession, base_dir: str, out_dir: str) ->
     """Write the fitted group and light state tables and the batch features."""
     inp = Inputs(spark, base_dir)
     state = _history_state(inp)
-    state.groups.write.mode("overwrite").parquet(f"{out_dir}/history_state")
-    state.lights.withColumn("overall_rate", F.lit(state.overall_rate)).write.mode("overwrite") \
+    state.groups.write.mode("errorifexists").parquet(f"{out_dir}/history_state")
+    state.lights.withColumn("overall_rate", F.lit(state.overall_rate)).write.mode("errorifexists") \
         .parquet(f"{out_dir}/response_rate_state")
     lines = clean_strings(inp.batch()).select("row_id", "buk", "debitor", "ampel")
-    apply_history(lines, state).select(*HISTORY_FEATURES).write.mode("overwrite").parquet(f"{out_dir}/history_features")
+    apply_history(lines, state).select(*HISTORY_FEATURES).write.mode("errorifexists").parquet(f"{out_dir}/history_features")
 
 
 def score_invoice_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def score_invoice_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_scored_batch(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    score_invoice_batch(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/scored_batch")
+    score_invoice_batch(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/scored_batch")
 
 
 def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,9 +24,11 @@ def test_triage_writers(spark, sf001, tmp_path):
 def test_other_writers(spark, sf001, tmp_path):
     out = str(tmp_path)
     feedback.write_review_ledger(spark, sf001, out)
-    feedback.write_review_ledger(spark, sf001, out)
+    feedback.write_review_ledger(spark, sf001, out + "/rerun")
     ledger = spark.read.parquet(f"{out}/review_ledger_clean")
+    again = spark.read.parquet(f"{out}/rerun/review_ledger_clean")
     assert ledger.count() == ledger.select("id").distinct().count()
+    assert ledger.exceptAll(again).count() == 0 and again.exceptAll(ledger).count() == 0
     quality.write_validated(spark, sf001, out)
     acc = spark.read.parquet(f"{out}/accepted").count()
     quar = spark.read.parquet(f"{out}/quarantine").count()
