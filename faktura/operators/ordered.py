@@ -34,22 +34,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-# Target size of one range-sorted partition.
-RANGE_PARTITION_BYTES = 256 * 1024 * 1024
-
-
-def range_partitions(df: DataFrame, target_bytes: int = RANGE_PARTITION_BYTES) -> int:
-    """Partitions for a global sort: the optimizer's size estimate of ``df``
-    split into pieces of about ``target_bytes``, never fewer than the
-    session's shuffle partitions. Adaptive execution can merge partitions but
-    not split a range partition, so the count is chosen before the sort."""
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Most partitions a range sort may use.
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for a global sort: as many as the input has splits (file
+    splits grow with the data), never fewer than the session's shuffle
+    partitions. Adaptive execution can merge partitions but not split a range
+    partition, so the count is chosen before the sort. The optimizer's size
+    estimate is not used: after joins and over materialized data it can be
+    off by orders of magnitude."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate: keep the session setting
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # plan without a partition count: keep the session setting
         return floor
-    return max(floor, min(size // target_bytes + 1, 1 << 20))
+    return max(floor, min(splits, MAX_RANGE_PARTITIONS))
 
 
 def _tagged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
