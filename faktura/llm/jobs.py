@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faktura.llm import near_duplicates, quality, toxicity
+from faktura.llm import licences, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_duplicates
 from faktura.sources.tables import table_path
 
 
@@ -12,6 +15,12 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names; every machine
+    needs the folder at the same place."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each document is of good quality, and the decision at 0.5."""
     documents = read(spark, tables_dir, "documents")
@@ -27,3 +36,29 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal or near equal texts that each document belongs to."""
     return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of all sources, weighted 5, 2, 1 in turn, takes each document."""
+    return mixing.mix_sources(read(spark, tables_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of each document among 40 shards; the id decides."""
+    return sharding.shard_documents(read(spark, tables_dir, "documents")).withColumn("law", F.lit("key"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each document's tokens in sequences of 2048."""
+    return packing.packed_documents(read(spark, tables_dir, "documents"), vocabulary_file())
+
+
+def near_equal_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.95 or more."""
+    return vector_duplicates.near_equal_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that states a licence, with the licence family."""
+    documents = read(spark, tables_dir, "documents")
+    return licences.licence_notices(documents, licences.fit(documents))

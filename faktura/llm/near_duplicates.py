@@ -285,3 +285,13 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     return members.join(groups.select(F.col("node").alias("text_id"), F.col("component").alias("group_id")), "text_id", "left").select(
         "doc_id", F.coalesce("group_id", "text_id").alias("group_id"),
         (F.col("doc_id") == F.coalesce("group_id", "text_id")).alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One document of each group, with all its columns: the smallest ``doc_id``.
+
+    Only the ids to drop are joined to the documents. Rows that repeat an id are
+    one document; rows without an id are kept.
+    """
+    dropped = near_duplicate_groups(documents, similarity).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")

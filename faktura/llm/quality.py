@@ -182,3 +182,15 @@ def quality_scores(documents: DataFrame, model: QualityModel, threshold: float =
     scored = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def accepted_documents(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop, texts in word_texts(batch):
+                yield batch.slice(start, stop - start).filter(pa.array(shared.value.scores(statistics_of(texts)) >= threshold))
+
+    return documents.mapInArrow(accept, documents.schema)

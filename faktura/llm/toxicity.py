@@ -30,7 +30,8 @@ BITS = 20
 DIMENSIONS = 1 << BITS
 SAMPLE_ROWS = 24_000   # labelled documents used for fitting, at most
 STEM_BYTES = (4, 6)    # beginnings of words that count as features
-SHARDS = 8             # tasks that fit side by side
+SHARDS = 8             # tasks that fit side by side, at most
+SHARD_ROWS = 3_000     # fewer labelled documents make fewer shards
 PASSES = 4
 
 
@@ -98,9 +99,10 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     model scores every text 0.5."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    shards = max(1, min(SHARDS, labels.where("toxic is not null").count() // SHARD_ROWS))
     sample = (
         labelled_sample(documents, labels, "toxic", sample_rows)
-        .repartition(SHARDS, F.xxhash64("doc_id") % SHARDS)
+        .repartition(shards, F.xxhash64("doc_id"))
         .sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)))
         .select("text", "label").checkpoint()
     )
@@ -162,3 +164,15 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel, threshold: float
     scored = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def accepted_documents(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop, texts in word_texts(batch):
+                yield batch.slice(start, stop - start).filter(pa.array(score_texts(texts, shared.value) < threshold))
+
+    return documents.mapInArrow(accept, documents.schema)
