@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faktura.operators.ordered import ensure_checkpoint_dir
 
 
+def smallest_connected(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node that links ``i - j`` reach."""
+    lowest = np.arange(n)
+    while True:
+        least = np.minimum(lowest[i], lowest[j])
+        after = lowest.copy()
+        np.minimum.at(after, i, least)
+        np.minimum.at(after, j, least)
+        after = after[after]
+        if (after == lowest).all():
+            return lowest
+        lowest = after
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node hangs on one parent that itself hangs on none."""
     ends = edges.select(F.explode(F.array(

@@ -14,10 +14,11 @@ a corpus grows. Copies vote together: a document in a large family of copies
 counts as one over the family's size, or text that was merely copied often
 would look like boilerplate.
 
-*Large buckets* never become all pairs. Each bucket compares its members with a
-few leaders; members already known to be connected are left alone. Buckets that
-still hold unconnected documents get more leaders, until every pair in them was
-compared or is connected.
+*Large buckets* never become all pairs. First each bucket compares its members
+with one of them, the one that shares most buckets with others, as the original
+among its altered copies does. That connects nearly all true copies. Only buckets
+that still hold unconnected documents are compared in full, block against block
+by matrix products inside tasks, which return a spanning forest of the links.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faktura.llm.components import connected_components
+from faktura.llm.components import connected_components, smallest_connected
 from faktura.llm.words import Words, keys_by_text, mix, shingles_of, slices, words_of
 from faktura.operators.ordered import ensure_checkpoint_dir
 
@@ -40,7 +41,8 @@ BANDS, ROWS = 16, 4        # a pair at 0.8 is missed once in 4,500
 CLASS_BITS = 18
 RARE_SHARE = 0.01
 FAMILY_HASHES = 4
-LEADER_GROWTH = 16         # leaders per bucket: 1, 16, 256, ...
+BLOCK = 512                # documents on either side of one comparison of a large bucket
+COLUMNS = 2048             # shingles multiplied at once
 KEY_BITS = 32
 _SLICE = 1 << 18
 
@@ -195,6 +197,33 @@ def _similar(one: list[bytes], other: list[bytes], rarity: np.ndarray) -> np.nda
     return shared / (total - shared)
 
 
+def similar_pairs(packed: list[bytes], rarity: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of packed shingle lists that are similar enough.
+
+    The n-th occurrence of a shingle is an element of its own, which makes shared
+    weight a matrix product. Elements of one text alone only add to its total.
+    """
+    keys = np.frombuffer(b"".join(packed), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
+    start = np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])
+    first = np.flatnonzero(start)
+    turn = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    weight = rarity[keys >> np.uint64(KEY_BITS - CLASS_BITS)].astype(np.float64)
+    total = np.bincount(owner, weight, len(packed))
+    _, column, times = np.unique((keys << np.uint64(32)) | turn.astype(np.uint64), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, weight, column = owner[common[column]], np.sqrt(weight[common[column]]), (np.cumsum(common) - 1)[column[common[column]]]
+    shared = np.zeros((len(packed), len(packed)))
+    order = np.argsort(column, kind="stable")
+    for low in range(0, int(common.sum()), COLUMNS):
+        part = order[np.searchsorted(column, low, sorter=order):np.searchsorted(column, low + COLUMNS, sorter=order)]
+        held = np.zeros((len(packed), COLUMNS))
+        held[owner[part], column[part] - low] = weight[part]
+        shared += held @ held.T
+    i, j = np.nonzero(np.triu(shared >= similarity * (total[:, None] + total - shared), 1))
+    return i, j
+
+
 def text_identity() -> list[Column]:
     """Two 64-bit hashes that name a text; a null text equals an empty one."""
     text = F.coalesce("text", F.lit(""))
@@ -217,26 +246,26 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
             keys, _ = keys_by_text(shingles, KEY_BITS)
             sets = weighted_sets(keys, part.num_rows, rarity.value)
             some = np.diff(sets.bounds) > 0
-            weight = np.zeros(part.num_rows)
             bands = pa.array([], pa.int64())
             if some.any():
-                weight[some] = np.add.reduceat(sets.weights, sets.bounds[:-1][some])
                 bands = pa.array(draws(sets).view(np.int64).ravel())
             ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("name_a"), part.column("name_b"), pa.array(weight), pa.ListArray.from_arrays(pa.array(ends), bands)],
-                ["doc_id", "name_a", "name_b", "weight", "bands"])
+                [part.column("doc_id"), part.column("name_a"), part.column("name_b"), pa.ListArray.from_arrays(pa.array(ends), bands)],
+                ["doc_id", "name_a", "name_b", "bands"])
 
     rows = documents.where("doc_id is not null").select("doc_id", "text", *text_identity()).mapInArrow(
-        sample, "doc_id long, name_a long, name_b long, weight double, bands array<long>").checkpoint()
+        sample, "doc_id long, name_a long, name_b long, bands array<long>").checkpoint()
     texts = rows.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("text_id"))
     members = rows.select("doc_id", "name_a", "name_b").join(texts, ["name_a", "name_b"]).select("doc_id", "text_id")
 
     drawn = rows.join(texts, F.col("doc_id") == F.col("text_id"), "left_semi").select(
-        "doc_id", "weight", F.posexplode("bands").alias("band", "value"))
-    drawn = drawn.select("doc_id", "weight", F.xxhash64("band", "value").alias("bucket")).distinct()
+        "doc_id", F.posexplode("bands").alias("band", "value"))
+    drawn = drawn.select("doc_id", F.xxhash64("band", "value").alias("bucket")).distinct()
     shared = drawn.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = drawn.join(shared, "bucket").checkpoint()
+    buckets = drawn.join(shared, "bucket")
+    crowd = buckets.groupBy("doc_id").agg(F.sum("size").alias("crowd"))
+    buckets = buckets.join(crowd, "doc_id").withColumn("turn", F.struct(-F.col("crowd"), "doc_id")).drop("crowd").checkpoint()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, shingles in _sliced(batches):
@@ -255,32 +284,29 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
                 alike = _similar(part.column("set_a").to_pylist(), part.column("set_b").to_pylist(), rarity.value)
                 yield part.select(["a", "b"]).filter(pa.array(alike >= similarity))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        close = F.least("weight_a", "weight_b") >= (similarity - 1e-6) * F.greatest("weight_a", "weight_b")
-        pairs = pairs.where(close).select("a", "b").distinct()
-        both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a") \
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        return both.mapInArrow(verify, "a long, b long").checkpoint()
-
-    first = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"))
-    first = first.join(buckets.select("bucket", F.col("doc_id").alias("a"), F.col("weight").alias("weight_a")), ["bucket", "a"])
-    links = linked(first.join(buckets, "bucket").where("doc_id > a").withColumnsRenamed({"doc_id": "b", "weight": "weight_b"}))
+    first = buckets.groupBy("bucket").agg(F.min("turn").alias("first")).select("bucket", F.col("first.doc_id").alias("a"))
+    pairs = buckets.join(first, "bucket").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a") \
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+    links = both.mapInArrow(verify, "a long, b long").checkpoint()
     groups = connected_components(links)
-    used, leaders = 1, LEADER_GROWTH
-    while True:
-        placed = buckets.where(F.col("size") > used + 1).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = placed.join(open_buckets.select("bucket"), "bucket").checkpoint()
-        if placed.isEmpty():
-            break
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-        heads = placed.withColumn("turn", turn).where(F.col("turn") <= leaders).where(F.col("turn") > used).select(
-            "bucket", F.col("doc_id").alias("a"), F.col("weight").alias("weight_a"), F.col("component").alias("component_a"))
-        pairs = heads.join(placed, "bucket").where("doc_id > a and component <> component_a")
-        links = links.unionByName(linked(pairs.withColumnsRenamed({"doc_id": "b", "weight": "weight_b"})))
-        groups = connected_components(links)
-        used, leaders = leaders, leaders * LEADER_GROWTH
+
+    placed = buckets.where("size > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK))
+    dealt = placed.join(mixed, "bucket").withColumn("own", block) \
+        .withColumn("other", F.explode(F.expr(f"sequence(0, ceil(size / {BLOCK}) - 1)"))) \
+        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_numpy()
+        near = ids[smallest_connected(*similar_pairs(table.column("shingles").to_pylist(), rarity.value, similarity), len(ids))]
+        linked_ids = near != ids
+        return pa.table({"a": ids[linked_ids], "b": near[linked_ids]})
+
+    more = dealt.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+    groups = connected_components(links.unionByName(more))
 
     return members.join(groups.select(F.col("node").alias("text_id"), F.col("component").alias("group_id")), "text_id", "left").select(
         "doc_id", F.coalesce("group_id", "text_id").alias("group_id"),

@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faktura.llm.components import connected_components
+from faktura.llm.components import connected_components, smallest_connected
 from faktura.operators.ordered import ensure_checkpoint_dir, global_rank
 
 COSINE = 0.95
@@ -58,20 +58,6 @@ def interval_pairs(a: np.ndarray, b: np.ndarray, near_a: np.ndarray, near_b: np.
                 yield from interval_pairs(a[p:q], b[r:s], near_a[p:q], near_b[r:s], least, same, (at[0] + p, at[1] + r))
 
 
-def smallest_connected(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node that links ``i - j`` reach."""
-    lowest = np.arange(n)
-    while True:
-        least = np.minimum(lowest[i], lowest[j])
-        after = lowest.copy()
-        np.minimum.at(after, i, least)
-        np.minimum.at(after, j, least)
-        after = after[after]
-        if (after == lowest).all():
-            return lowest
-        lowest = after
-
-
 def _join_points(points: DataFrame, size: int, least: float) -> DataFrame:
     """``(point, links, near)``: for each pair of blocks, how many vectors each
     point links to and one point that it is connected with."""
