@@ -48,10 +48,26 @@ def _fold_table() -> tuple[str, str]:
     return "".join(mapped_from) + "".join(dropped), "".join(mapped_to)
 
 
+@lru_cache(maxsize=1)
+def _expansions() -> tuple[str, list[str]]:
+    """Characters that fold to several ASCII letters, and all foldable ones above
+    U+FFFF, with what each folds to."""
+    folds = {chr(cp): fold_ascii(chr(cp)) for cp in (*range(0x80, 0xD800), *range(0xE000, 0x20000))}
+    folds = {c: t for c, t in folds.items() if len(t) > 1 or (t and ord(c) > 0xFFFF)}
+    return "".join(folds), list(folds.values())
+
+
 def fold_ascii_col(col) -> Column:
+    """Column form of ``fold_ascii``. Characters that stand for several letters
+    are written out one by one, in the few texts that hold any."""
     src, dst = _fold_table()
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(c, src, dst)
+    wide, texts = _expansions()
+    written = F.split(F.lit("\n".join(texts)), "\n")
+    place = lambda x: F.position(x, F.lit(wide))
+    expanded = F.array_join(F.transform(
+        F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0)), lambda x: F.when(place(x) > 0, F.get(written, place(x) - 1)).otherwise(x)), "")
+    return F.translate(F.when(F.translate(c, wide, "") != c, expanded).otherwise(c), src, dst)
 
 
 def label_key(col) -> Column:

@@ -4,7 +4,7 @@ per-row helpers of the scoring path."""
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, IntegralType
 from pyspark.sql import functions as F
 
 from faktura.functions.parsing import days_between, parse_amount, parse_traffic_light, strip
@@ -91,13 +91,13 @@ def positive_score(probs: Column, labels: list[str]) -> Column:
 
 
 def success_flag(df: DataFrame, col: str) -> Column:
-    """Response flag by column type: null stays null; booleans and numbers as
-    truth values; text true if trimmed lower-case is x, true, 1, ja or yes."""
+    """Response flag by column type: null stays null; booleans and whole numbers as
+    truth values; other values by their text, so that 1.0 is false; text true if trimmed lower-case is x, true, 1, ja or yes."""
     dtype = df.schema[col].dataType
     c = F.col(col)
     if isinstance(dtype, BooleanType):
         return c
-    if isinstance(dtype, NumericType):
+    if isinstance(dtype, IntegralType):
         return F.when(c.isNull(), None).otherwise(c != 0)
     return F.when(c.isNull(), None).otherwise(F.lower(strip(c)).isin("x", "true", "1", "ja", "yes"))
 

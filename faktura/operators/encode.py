@@ -137,8 +137,7 @@ def balance_classes(labelled: DataFrame, seed: int = SEED) -> DataFrame:
 def holdout_quotas(counts: dict[str, int], fraction: float) -> tuple[int, dict[str, int] | None]:
     """Holdout size and per-class quotas (largest remainder), or None for a plain split."""
     n = sum(counts.values())
-    h = max(1, round(n * fraction))
-    h = min(h, n - 1) if n > 1 else h
+    h = min(max(1, round(n * fraction)), max(n - 1, 0))
     stratify = all(c >= 2 for c in counts.values()) and h >= len(counts)
     if not stratify:
         return h, None

@@ -144,14 +144,12 @@ def precision_recall_at_k_bound(ev: DataFrame, ks=(0.05, 0.10, 0.20)) -> DataFra
 def isotonic_calibration(ev: DataFrame) -> DataFrame:
     """Best non-decreasing step function of score for y (pool adjacent violators).
 
-    Fitted with Spark ML's isotonic regression, which first pools equal scores
-    and runs the pooling per partition before merging.
+    Equal scores are one weighted point, so a frequent score costs no more than
+    a rare one in Spark ML's isotonic regression.
     """
-    data = VectorAssembler(inputCols=["score"], outputCol="features").transform(
-        ev.select("score", F.col("y").cast("double").alias("label")))
-    model = IsotonicRegression(featuresCol="features", labelCol="label", isotonic=True).fit(data)
-    per_score = ev.groupBy("score").agg(F.count(F.lit(1)).alias("rows"))
-    pts = VectorAssembler(inputCols=["score"], outputCol="features").transform(per_score)
+    per_score = ev.groupBy("score").agg(F.avg(F.col("y").cast("double")).alias("label"), F.count(F.lit(1)).alias("rows"))
+    pts = per_score.withColumn("weight", F.col("rows").cast("double"))
+    model = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight", isotonic=True).fit(pts)
     return model.transform(pts).select("score", F.col("prediction").alias("calibrated"), "rows")
 
 

@@ -34,34 +34,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-# Most partitions a range sort may use.
-MAX_RANGE_PARTITIONS = 100_000
-
-
-def range_partitions(df: DataFrame) -> int:
-    """Partitions for a global sort: as many as the input has splits (file
-    splits grow with the data), never fewer than the session's shuffle
-    partitions. Adaptive execution can merge partitions but not split a range
-    partition, so the count is chosen before the sort. The optimizer's size
-    estimate is not used: after joins and over materialized data it can be
-    off by orders of magnitude."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # plan without a partition count: keep the session setting
-        return floor
-    return max(floor, min(splits, MAX_RANGE_PARTITIONS))
+def materialized(df: DataFrame) -> DataFrame:
+    """Rows computed once and dealt out to the session's shuffle partitions, for
+    model fits and other work that reads them again and again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint(eager=True)
 
 
 def _tagged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Rows range-sorted by ``order`` with ``_mid`` (partition id and index),
-    checkpointed so that every later read sees the same partitions."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = range_partitions(df)
+    checkpointed so that every later read sees the same partitions.
+
+    A range sort reads its input twice, to sample it and to sort it, so the
+    input is checkpointed first and computed once. ``partitions`` defaults to
+    the session's shuffle partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        df.repartitionByRange(partitions, *order)
+        df.checkpoint(eager=True).repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

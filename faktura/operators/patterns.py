@@ -161,20 +161,20 @@ class FeaturePlan:
 # German descriptions of the generated features, used in insight sentences.
 def feature_descriptions() -> dict[str, str]:
     d = {
-        "belegdatum_weekday": "Wochentag von belegdatum",
-        "belegdatum_is_weekend": "belegdatum fällt auf",
-        "belegdatum_month": "Monat von belegdatum",
-        "belegdatum_quarter": "Quartal von belegdatum",
-        "betrag_parsed_zero_check": "betrag_parsed ist",
-        "betrag_parsed_quantile_bucket": "Quantil-Bucket von betrag_parsed",
-        "betrag_parsed_extreme_high": f"betrag_parsed im oberen {int((1 - EXTREME_P) * 100)}%",
-        "hinweise_non_empty": "hinweise ist",
-        "hinweise_length_bucket": "Länge von hinweise",
+        "belegdatum_weekday": "Ausstellungstag",
+        "belegdatum_is_weekend": "Ausstellung an",
+        "belegdatum_month": "Ausstellungsmonat",
+        "belegdatum_quarter": "Ausstellungsquartal",
+        "betrag_parsed_zero_check": "Betrag gleich null oder nicht",
+        "betrag_parsed_quantile_bucket": "Betragsviertel",
+        "betrag_parsed_extreme_high": f"Betrag unter den höchsten {round((1 - EXTREME_P) * 100)} Prozent",
+        "hinweise_non_empty": "Notiz vorhanden",
+        "hinweise_length_bucket": "Umfang der Notiz",
     }
     for dec in ROUND_DECIMALS:
-        d[f"betrag_parsed_round_{dec}"] = f"betrag_parsed rund (auf {dec} Dezimalstellen)"
+        d[f"betrag_parsed_round_{dec}"] = f"Betrag ohne Rest bei {dec} Nachkommastellen"
     for c in CATEGORY_COLUMNS:
-        d[f"{c}_topk"] = f"Ausprägung von {c}"
+        d[f"{c}_topk"] = f"Wert in Spalte {c}"
     return d
 
 
@@ -297,13 +297,14 @@ def insight_sentences(sig: DataFrame, descriptions: dict[str, str], population:
     """German sentence per significant pattern."""
     desc = F.create_map(*[x for k, v in descriptions.items() for x in (F.lit(k), F.lit(v))])
     condition = F.concat(F.coalesce(F.try_element_at(desc, F.col("feature")), F.col("feature")),
-                         F.lit(" ("), F.col("value"), F.lit(")"))
+                         F.lit(": "), F.col("value"))
     outcome = F.concat(F.lit(f"{target_name} = "), F.col("target").cast("string"))
     change = F.col("delta") * 100
     sentence = F.format_string(
-        "%s %%-Punkte (%sx) wahrscheinlicher, dass %s, wenn %s (Support: %s%%, p=%s)",
-        F.concat(F.when(change >= 0, "+").otherwise(""), F.format_number(F.bround(change, 1), 1)),
-        F.format_number(F.bround(F.col("lift"), 2), 2), outcome, condition,
+        "Bei Zeilen mit [%s] liegt der Anteil von %s um %s Prozentpunkte %s als im Durchschnitt, "
+        "also beim %s-Fachen. Das betrifft %s Prozent aller Zeilen; p-Wert %s.",
+        condition, outcome, F.format_number(F.bround(F.abs(change), 1), 1),
+        F.when(change >= 0, "höher").otherwise("niedriger"), F.format_number(F.bround(F.col("lift"), 2), 2),
         F.format_number(F.bround(F.col("support") / F.lit(max(population, 1)) * 100, 1), 1),
         F.format_number(F.bround(F.col("p_value"), 3), 3),
     )

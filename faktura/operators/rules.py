@@ -78,6 +78,11 @@ def _parse_condition(raw: dict) -> Condition | None:
     return Condition(raw["field"], op, raw.get("value"))
 
 
+def _texts(value: str | list[str] | None) -> tuple[str, ...]:
+    """A setting that may be one text or a list of them."""
+    return (value,) if isinstance(value, str) else tuple(value or ())
+
+
 def compile_rules(config: dict | list) -> RuleSet:
     """Rule config (mapping or list) to a priority-ordered rule set.
 
@@ -101,8 +106,8 @@ def compile_rules(config: dict | list) -> RuleSet:
             conditions=subs,
             label=None if value in (None, ML_PREDICTION) else str(value),
             confidence=None if conf is None else float(conf),
-            allowed=tuple(raw.get("ml_allowed_classes") or ()),
-            lookup_keys=tuple(cond.get("lookup_key") or ()),
+            allowed=_texts(raw.get("ml_allowed_classes")),
+            lookup_keys=_texts(cond.get("lookup_key")),
             lookup_action=cond.get("historical_action"),
             min_occurrences=int(cond.get("min_occurrences", 1)),
             description=raw.get("description", ""),

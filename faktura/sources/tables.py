@@ -38,15 +38,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source that arrives in fewer splits than the cluster has cores.
+# Partitions to deal scanned tables out to; unset, tables stay as their files are
+# split. For small tables that lie in one file and so are read by one task.
+SCAN_PARTITIONS = "spark.faktura.scanPartitions"
 
-    A table stored as one Parquet row group is read by a single task, and all
-    row-wise cleaning before the first shuffle would run there. Large inputs
-    already come in many splits and are left as they are (no extra shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to ``SCAN_PARTITIONS`` tasks if the session sets it."""
+    target = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(target)) if target else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
