@@ -28,6 +28,7 @@ from faktura.operators.ordered import ensure_checkpoint_dir
 
 BITS = 20
 DIMENSIONS = 1 << BITS
+ROWS = DIMENSIONS + 1  # place where a shard's state counts its rows
 SAMPLE_ROWS = 24_000   # labelled documents used for fitting, at most
 STEM_BYTES = (4, 6)    # beginnings of words that count as features
 SHARDS = 8             # tasks that fit side by side, at most
@@ -108,7 +109,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     )
     z, n = np.zeros(DIMENSIONS + 1), np.zeros(DIMENSIONS + 1)
     for _ in range(PASSES):
-        state = spark.sparkContext.broadcast((np.flatnonzero(n), z[n > 0], n[n > 0]))
+        state = spark.sparkContext.broadcast((np.flatnonzero(n).astype(np.int32), z[n > 0].astype(np.float32), n[n > 0].astype(np.float32)))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own_z, own_n = np.zeros(DIMENSIONS + 1), np.zeros(DIMENSIONS + 1)
@@ -119,20 +120,20 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
                 for start, stop, texts in word_texts(batch):
                     fit_pass(_distinct_features(texts), label[start:stop], own_z, own_n, how)
                 rows += batch.num_rows
-            if rows:
-                used = np.flatnonzero(own_n)
-                yield pa.RecordBatch.from_pydict({
-                    "rows": [rows], "places": [used.astype(np.int32).tobytes()],
-                    "z": [own_z[used].tobytes()], "n": [own_n[used].tobytes()]})
+            used = np.flatnonzero(own_n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(used, ROWS).astype(np.int32)), pa.array(np.append(own_z[used] * rows, rows)), pa.array(np.append(own_n[used] * rows, rows))],
+                ["place", "z", "n"])
 
-        parts = sample.mapInArrow(learn, "rows long, places binary, z binary, n binary").collect()
+        # Spark averages the shards' states by their rows; one state reaches the driver.
+        sums = sample.mapInArrow(learn, "place int, z double, n double").groupBy("place").agg(
+            F.sum("z").cast("float").alias("z"), F.sum("n").cast("float").alias("n")).toArrow()
         state.destroy()
+        places, sum_z, sum_n = (sums.column(c).to_numpy() for c in ("place", "z", "n"))
+        rows = max(1.0, float(sum_n[places == ROWS].sum()))
+        own = places != ROWS
         z[:], n[:] = 0, 0
-        for part in parts:  # SHARDS states of at most DIMENSIONS numbers
-            places = np.frombuffer(part["places"], np.int32)
-            share = part["rows"] / sum(p["rows"] for p in parts)
-            z[places] += share * np.frombuffer(part["z"])
-            n[places] += share * np.frombuffer(part["n"])
+        z[places[own]], n[places[own]] = sum_z[own] / rows, sum_n[own] / rows
     weights = how.weights(z[:-1], n[:-1])
     kept = np.flatnonzero(weights)
     return ToxicityModel(kept, weights[kept], float(-z[-1] / ((how.beta + np.sqrt(n[-1])) / how.alpha)))
