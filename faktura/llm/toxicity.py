@@ -34,6 +34,7 @@ STEM_BYTES = (4, 6)    # beginnings of words that count as features
 SHARDS = 8             # tasks that fit side by side, at most
 SHARD_ROWS = 3_000     # fewer labelled documents make fewer shards
 PASSES = 4
+LEAST_EVIDENCE = 1.0   # a weight with less after a pass, about one document's, starts anew
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
                 for start, stop, texts in word_texts(batch):
                     fit_pass(_distinct_features(texts), label[start:stop], own_z, own_n, how)
                 rows += batch.num_rows
-            used = np.flatnonzero(own_n)
+            used = np.flatnonzero(np.abs(own_z) > LEAST_EVIDENCE)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(used, ROWS).astype(np.int32)), pa.array(np.append(own_z[used] * rows, rows)), pa.array(np.append(own_n[used] * rows, rows))],
                 ["place", "z", "n"])
