@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CRITICAL_ACCURACY = 0.8
+UNNAMED_REVIEWER = "Unbekannt"
 
 
 def feedback_summary(ledger: DataFrame) -> DataFrame:
@@ -39,6 +40,19 @@ def weekly_trend(ledger: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_workload(ledger: DataFrame) -> DataFrame:
+    """Verdicts, corrections and share of the week's verdicts per week and reviewer."""
+    reviewer = F.when(F.col("user") != "", F.col("user")).otherwise(UNNAMED_REVIEWER)
+    counts = (
+        ledger.where(F.col("timestamp").isNotNull())
+        .groupBy(week_start("timestamp").alias("week"), reviewer.alias("reviewer"))
+        .agg(F.count(F.lit(1)).alias("verdicts"), F.count_if(F.col("is_correct") == 0).alias("corrections"))
+    )
+    in_week = F.sum("verdicts").over(Window.partitionBy("week"))  # one row per reviewer
+    return counts.select("week", "reviewer", "verdicts", "corrections", (F.col("corrections") / F.col("verdicts")).alias("correction_share"),
+                         (F.col("verdicts") / in_week).alias("week_share"))
+
+
 def feedback_by_class(ledger: DataFrame) -> DataFrame:
     """Feedback count, confirmed count and accuracy per predicted label text."""
     agg = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faktura.conf.constants import TARGET_COL
 from faktura.functions.formatting import confidence_text, format_currency_de
 from faktura.functions.labels import canonical_label, label_array
-from faktura.functions.parsing import clean_text, parse_amount
+from faktura.functions.parsing import clean_text, parse_amount, parse_money
 from faktura.operators.evaluation import budget
 from faktura.operators.history import apply_history, fit_history
 from faktura.operators.ordered import global_rank
@@ -90,6 +90,36 @@ def rule_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_business_rules(spark, base_dir).groupBy("rule_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def debtor_exposure(lines: DataFrame) -> DataFrame:
+    """Concentration per debtor of ``(debitor, amount, rule_name)`` lines.
+
+    Counts per debtor and rule come first, so a debtor with a large share of the
+    lines is summed by many tasks. Ranks come from the different line counts:
+    n lines allow fewer than sqrt(2 n) of them, which one task orders.
+    """
+    per_rule = lines.groupBy("debitor", "rule_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.count_if(F.col("amount").isNull()).alias("unread"))
+    mix = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("most"), "rule_name")))
+    per_debtor = per_rule.groupBy("debitor").agg(
+        F.sum("n").alias("lines"), F.round(F.sum("amount"), 2).alias("open_amount"), F.sum("unread").alias("unread_amounts"),
+        F.transform(mix, lambda m: F.struct(m["rule_name"].alias("rule_name"), (-m["most"]).alias("lines"))).alias("rule_mix"))
+    sizes = per_debtor.groupBy("lines").agg(F.count(F.lit(1)).alias("debtors"))
+    larger = Window.orderBy(F.col("lines").desc())
+    ranks = sizes.select("lines", (F.sum("debtors").over(larger) - F.col("debtors") + 1).alias("exposure_rank"),
+                         (F.col("lines") / F.sum(F.col("lines") * F.col("debtors")).over(Window.partitionBy())).alias("line_share"))
+    return per_debtor.join(F.broadcast(ranks), "lines").select(
+        "debitor", "exposure_rank", "lines", "line_share", "open_amount", "unread_amounts", "rule_mix")
+
+
+def hot_debtor_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open amount, line count and deciding rules per debtor of the new batch;
+    lines exported again under a new id count once."""
+    inp = Inputs(spark, base_dir)
+    batch = inp.batch()
+    once = batch.dropDuplicates([c for c in batch.columns if c != "row_id"])
+    return debtor_exposure(inp.ruled(once).select(clean_text("debitor").alias("debitor"), parse_money(F.col("betrag")).alias("amount"), "rule_name"))
+
+
 def rule_condition_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each condition of the deciding rule per batch line, with value and outcome."""
     inp = Inputs(spark, base_dir)
