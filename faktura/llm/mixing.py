@@ -70,16 +70,19 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
 
     u, p = uniform("doc_id", seed=seed), F.col("chance")
     odds = (u / (1 - u)) / (p / (1 - p))
-    drawn = drawn.withColumn("rank", F.when((p > 0) & (F.col("size") > 0), odds / (1 + odds)).otherwise(1.0)) \
+    open_to_chance = (p > 0) & (F.col("size") > 0)
+    settled = drawn.where(~open_to_chance).withColumn("copies", F.col("sure").cast("int"))  # needs no order, so no sort
+    drawn = drawn.where(open_to_chance).withColumn("rank", odds / (1 + odds)) \
         .withColumn("cell", F.least(F.floor(F.col("rank") * CELLS), F.lit(CELLS - 1)))
     cells = drawn.groupBy("source", "cell").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("cell")) - F.col("words")
     cells = cells.select(F.col("source").alias("of"), F.col("cell").alias("at"), before.alias("before"))
     running = F.sum("size").over(Window.partitionBy("source", "cell").orderBy("rank", "doc_id"))
     ranked = drawn.withColumn("running", running).join(cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("at")))
-    sampled = (F.col("rank") < 1) & (F.col("before") + F.col("running") - F.col("size") / 2 <= F.col("open"))
+    sampled = (F.col("before") + F.col("running") - F.col("size") / 2 <= F.col("open"))
     copies = (F.col("sure") + F.when(sampled, 1).otherwise(0)).cast("int")
-    return ranked.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    result = ["doc_id", "source", "size", "source_size", "target", "copies"]
+    return ranked.withColumn("copies", copies).select(*result).unionByName(settled.select(*result)).withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mixed_documents(documents: DataFrame, **how) -> DataFrame:

@@ -132,3 +132,10 @@ def test_licence_notices(spark):
     docs = spark.createDataFrame(ordinary + stated, DOCUMENTS)
     found = licences.licence_notices(docs, licences.fit(docs)).select("doc_id", "paragraph", "family").collect()
     assert [tuple(r) for r in found] == [(100, 1, "MIT")]
+
+
+def test_documents_without_a_draw_are_not_sorted(spark, capsys):
+    docs = spark.createDataFrame([(i, "w " * (i % 7), None, 0, 0) for i in range(200)], DOCUMENTS)
+    mixed = mixing.mix_sources(docs)  # a single source: its target is its size
+    mixed.explain()
+    assert "Union" in capsys.readouterr().out and mixed.count() == 200 and mixed.where("copies <> 1").isEmpty()
