@@ -1,9 +1,9 @@
 """Document fingerprints that can be updated paragraph by paragraph.
 
 Each paragraph (line) is hashed to a wide vector, and a text's fingerprint is
-the sum of its paragraphs' vectors, modulo 2 ** 32 and 2 ** 16. Equal texts thus
-have equal fingerprints, whatever the order of their paragraphs, and a paragraph
-is added or removed by adding or subtracting its vector.
+the sum of its paragraphs' vectors, modulo 2 ** 32. Equal texts thus have
+equal fingerprints, whatever the order of their paragraphs, and a paragraph is
+added or removed by adding or subtracting its vector.
 
 The first ``NAME_LANES`` numbers come from a cryptographic hash and tell texts
 apart. The other ``LIKENESS_LANES`` hold a signed count of word pairs, so that
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from faktura.llm.words import shingles_of, slices, words_of
 
 NAME_LANES = 16        # 32-bit numbers
-LIKENESS_LANES = 128   # 16-bit numbers
+LIKENESS_LANES = 128   # 32-bit numbers, so that no count of word pairs in a text wraps
 NAME_BYTES = 4 * NAME_LANES
 
 
@@ -39,18 +39,15 @@ def fingerprints_of(texts: pa.Array) -> list[bytes]:
     lane = (pairs.hashes & np.uint64(LIKENESS_LANES - 1)).astype(np.int64)
     sign = 1.0 - 2.0 * ((pairs.hashes >> np.uint64(32)) & np.uint64(1))
     counts = np.bincount(text_of * LIKENESS_LANES + lane, sign, len(texts) * LIKENESS_LANES)
-    counts = counts.astype(np.int64).astype(np.uint16).reshape(-1, LIKENESS_LANES)
+    counts = counts.astype(np.int64).astype(np.uint32).reshape(-1, LIKENESS_LANES)
     return [n.tobytes() + c.tobytes() for n, c in zip(names, counts)]
 
 
 def combine(one: bytes, other: bytes, sign: int = 1) -> bytes:
     """The fingerprint of both texts' paragraphs; with ``sign`` -1, of the first
     text without the other's paragraphs."""
-    parts = []
-    for kind, part in ((np.uint32, slice(0, NAME_BYTES)), (np.uint16, slice(NAME_BYTES, None))):
-        a, b = np.frombuffer(one[part], kind), np.frombuffer(other[part], kind)
-        parts.append((a + b if sign > 0 else a - b).tobytes())
-    return b"".join(parts)
+    a, b = np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)
+    return (a + b if sign > 0 else a - b).tobytes()
 
 
 def likeness(one: list[bytes], other: list[bytes]) -> np.ndarray:
@@ -59,7 +56,7 @@ def likeness(one: list[bytes], other: list[bytes]) -> np.ndarray:
     if not one:
         return np.zeros(0)
     a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (one, other))
-    x, y = (np.ascontiguousarray(v[:, NAME_BYTES:]).view(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (np.ascontiguousarray(v[:, NAME_BYTES:]).view(np.int32).astype(np.float64) for v in (a, b))
     size = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     angle = np.clip((x * y).sum(axis=1) / np.maximum(size, 1), 0, 1)
     return np.where((a == b).all(axis=1), 1.0, angle)

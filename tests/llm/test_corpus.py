@@ -139,3 +139,8 @@ def test_documents_without_a_draw_are_not_sorted(spark, capsys):
     mixed = mixing.mix_sources(docs)  # a single source: its target is its size
     mixed.explain()
     assert "Union" in capsys.readouterr().out and mixed.count() == 200 and mixed.where("copies <> 1").isEmpty()
+
+
+def test_likeness_of_texts_that_repeat_a_word_pair_very_often():
+    long, edited = fingerprints.fingerprints_of(pa.array(["same pair\n" * 40_000, "same pair\n" * 27_000]))
+    assert fingerprints.likeness([long], [edited])[0] > 0.99
