@@ -80,6 +80,9 @@ def plan_packing(lengths: dict[int, int], capacity: int = CAPACITY) -> list[Deal
         partner = counts.longest(min(room, length))
         if partner == length and counted == 1:
             partner = counts.longest(length - 1) if length > 1 else 0
+        if partner != room and counts.longest(room) > length:  # a longer piece left open fits too: best fit decides
+            length = counts.longest(length - 1)
+            continue
         if not partner:  # nothing fits beside it
             deals.append((length, counts.take(length, counted), counted, sequence, 0))
             sequence += counted

@@ -144,3 +144,8 @@ def test_documents_without_a_draw_are_not_sorted(spark, capsys):
 def test_likeness_of_texts_that_repeat_a_word_pair_very_often():
     long, edited = fingerprints.fingerprints_of(pa.array(["same pair\n" * 40_000, "same pair\n" * 27_000]))
     assert fingerprints.likeness([long], [edited])[0] > 0.99
+
+
+def test_last_short_piece_joins_longer_ones():
+    deals = packing.plan_packing({6: 1, 2: 1, 1: 1}, 10)
+    assert {sequence for _, _, _, sequence, _ in deals} == {0} and sorted(offset for *_, offset in deals) == [0, 6, 8]
