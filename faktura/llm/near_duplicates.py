@@ -236,6 +236,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
 
     Null and empty texts equal each other. Texts without a word are grouped only
     when equal, texts under five words by all their words. Repeated rows stay.
+    Rows without an id are in no group (null) and are kept.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -308,9 +309,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     more = dealt.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
     groups = connected_components(links.unionByName(more))
 
+    unnamed = documents.where("doc_id is null").select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("group_id"), F.lit(True).alias("kept"))
     return members.join(groups.select(F.col("node").alias("text_id"), F.col("component").alias("group_id")), "text_id", "left").select(
         "doc_id", F.coalesce("group_id", "text_id").alias("group_id"),
-        (F.col("doc_id") == F.coalesce("group_id", "text_id")).alias("kept"))
+        (F.col("doc_id") == F.coalesce("group_id", "text_id")).alias("kept")).unionByName(unnamed)
 
 
 def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

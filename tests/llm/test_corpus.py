@@ -149,3 +149,9 @@ def test_likeness_of_texts_that_repeat_a_word_pair_very_often():
 def test_last_short_piece_joins_longer_ones():
     deals = packing.plan_packing({6: 1, 2: 1, 1: 1}, 10)
     assert {sequence for _, _, _, sequence, _ in deals} == {0} and sorted(offset for *_, offset in deals) == [0, 6, 8]
+
+
+def test_rows_without_an_id_are_kept_in_no_group(spark):
+    docs = spark.createDataFrame([(1, "a b c", None, 0, 0), (None, "a b c", None, 0, 0), (None, None, None, 0, 0)], DOCUMENTS)
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted(map(tuple, groups), key=str) == [(1, 1, True), (None, None, True), (None, None, True)]
