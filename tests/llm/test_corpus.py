@@ -155,3 +155,19 @@ def test_rows_without_an_id_are_kept_in_no_group(spark):
     docs = spark.createDataFrame([(1, "a b c", None, 0, 0), (None, "a b c", None, 0, 0), (None, None, None, 0, 0)], DOCUMENTS)
     groups = near_duplicates.near_duplicate_groups(docs).collect()
     assert sorted(map(tuple, groups), key=str) == [(1, 1, True), (None, None, True), (None, None, True)]
+
+
+def test_wrapped_licence_notices_titles_and_tags(spark):
+    ordinary = [(i, "\n".join(" ".join(words(7 * i + k, 12)) for k in range(3)), None, 0, 0) for i in range(80)]
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files "
+           "(the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n"
+           "# are met:")
+    gpl = (" * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
+    texts = [f"words before\n{mit}\nwords after", f"#\n{bsd}\n#", f"/*\n{gpl}\n{gpl}\n */", "MIT License\n\nCopyright", "// SPDX-License-Identifier: GPL-2.0-only\nint x;",
+             "Released under the MIT License.\nReleased under the MIT License.", "He read about the MIT License and went home."]
+    docs = spark.createDataFrame(ordinary + [(100 + i, t, None, 0, 0) for i, t in enumerate(texts)], DOCUMENTS)
+    found = licences.licence_notices(docs, licences.fit(docs)).select("doc_id", "paragraph", "family").collect()
+    assert sorted(tuple(r) for r in found) == [
+        (100, 1, "MIT"), (101, 1, "BSD"), (102, 1, "GPL"), (102, 5, "GPL"), (103, 0, "MIT"), (104, 0, "GPL"), (105, 0, "MIT"), (105, 1, "MIT")]
