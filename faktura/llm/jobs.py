@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faktura.llm import licences, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_duplicates
+from faktura.llm import (
+    licences, mixing, near_duplicates, packing, quality, sharding, token_files, toxicity, vector_duplicates,
+)
+from faktura.operators.ordered import ensure_checkpoint_dir
 from faktura.sources.tables import table_path
 
 
@@ -62,3 +66,12 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph that states a licence, with the licence family."""
     documents = read(spark, tables_dir, "documents")
     return licences.licence_notices(documents, licences.fit(documents))
+
+
+def keyed_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to new files below the checkpoint
+    folder, and read every document back by its id."""
+    documents = read(spark, tables_dir, "documents")
+    folder = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid.uuid4()}"
+    token_files.write_token_files(documents, vocabulary_file(), folder)
+    return token_files.read_documents(documents, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
