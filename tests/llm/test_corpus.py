@@ -88,9 +88,9 @@ def test_one_more_shard_only_takes(documents, spark, empty):
 
 def test_tokens_equal_the_tokenizer_and_fill_sequences(documents, empty, vocabulary):
     own = WordTokenizer(vocabulary)
-    odd = ["", None, "Don't  stop, ΟΔΟΣ. <|endoftext|>x 42,5 ... \x1c a.b\r\n", "ﬁ é 日本語"]
+    odd = ["", None, "'s 'sun it's they'll've x're're ''s '", "Σ\u0378", "Don't  stop, ΟΔΟΣ. <|endoftext|>x 42,5 ... \x1c a.b\r\n", "ﬁ é 日本語"]
     assert [np.frombuffer(x, np.uint32).tolist() for x in own.encode(odd)] == \
-        [own.tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd]
+        [own.whole.encode(t or "", add_special_tokens=False).ids for t in odd]
     packed = packing.packed_documents(documents, vocabulary).toPandas().sort_values(["sequence_id", "offset"])
     filled = packed.groupby("sequence_id").length
     assert (packed.offset == filled.cumsum() - packed.length).all() and filled.sum().max() <= 2048
