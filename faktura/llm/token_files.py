@@ -1,14 +1,14 @@
-"""Raw token ids of many documents in plain files, with access by document id.
+"""Raw token ids of many documents in files, with access by document id.
 
-Below its folder, ``ids`` holds files named in ascending order of the document
-ids. A file is a run of records, one per document: the header ``RECORD``, the
-raw ids (``width`` bytes each, the end id last) and a line break. ``index`` is a
-Parquet table that finds the record of an id without a search: ids are dealt to
-buckets by a hash, and a minimal perfect hash of each bucket gives every id its
-own slot, which holds a fingerprint of the id and the place of its record.
+``ids`` below the folder is a Parquet table of blocks in ascending order of the
+document ids. A block's ``records`` are raw bytes, one record per document: the
+header ``RECORD`` and its ids, ``width`` bytes each, the end id last. ``index`` finds
+the record of an id without a search: ids are dealt to buckets by a hash, and a
+minimal perfect hash of each bucket gives every id its own slot, which holds a
+fingerprint of the id and the place of its record.
 
-Rows that share an id lie next to each other and are found together. Rows
-without an id come first and are found by a null id.
+Rows that share an id lie next to each other in one block and are found together.
+Rows without an id come first and are found by a null id.
 """
 
 from __future__ import annotations
@@ -18,19 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faktura.llm.tokens import word_tokenizer
 from faktura.llm.words import mix, slices
-from faktura.operators.ordered import ensure_checkpoint_dir
 
 FILE_BYTES = 128 << 20    # text per file, about; its ids take a third to a half of that
+BLOCK_BYTES = 1 << 20     # ids per block, about; a longer document has a block of its own
 BUCKET_KEYS = 50_000      # ids per bucket of the index, about
 RECORD = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("width", "<u2"), ("has_id", "<u2")])
+_PART_BITS = 32           # a block's number: its file above, its place in the file below
 SPREAD = 2                # bits per key in each level of the hash
 
-_PLACE = "doc_id long, file int, at long, records long, start long"
+_PLACE = "doc_id long, block long, at long, records long, start long"
+_FOUND = ("block", "at", "records", "start")
 
 
 class PerfectHash:
@@ -97,64 +100,68 @@ def _bucket(buckets: int) -> Column:
     return F.when(F.col("doc_id").isNull(), -1).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(buckets))).cast("int")
 
 
+class _Block:
+    """Records collected for one row of the table of blocks."""
+
+    def __init__(self, number: int):
+        self.number, self.size, self.tokens = number, 0, 0
+        self.records: list[bytes] = []
+        self.places: list[dict] = []
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        if self.places and self.places[-1]["doc_id"] == doc_id:
+            self.places[-1]["records"] += 1
+        else:
+            self.places.append({"doc_id": doc_id, "at": self.size, "records": 1, "start": self.tokens})
+        header = np.array((doc_id or 0, len(ids), ids.itemsize, doc_id is not None), RECORD)
+        self.records += [header.tobytes(), ids.tobytes()]
+        self.size += RECORD.itemsize + ids.nbytes
+        self.tokens += len(ids)
+
+    def row(self) -> pa.RecordBatch:
+        rows = {"block": self.number, "tokens": self.tokens, "places": self.places, "records": b"".join(self.records)}
+        return pa.RecordBatch.from_pylist([rows], _BLOCK_SCHEMA)
+
+
+_BLOCK_SCHEMA = pa.schema({
+    "block": pa.int64(), "tokens": pa.int64(), "records": pa.binary(),
+    "places": pa.list_(pa.struct({"doc_id": pa.int64(), "at": pa.int64(), "records": pa.int64(), "start": pa.int64()}))})
+
+
 def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, file_bytes: int = FILE_BYTES) -> None:
     """Tokenize whole texts and write them with their index to a new ``folder``.
 
     Every text is followed by ``end_id``; a null text counts as empty. Each file
     is written by one task from its own range of document ids.
     """
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         tokenizer = word_tokenizer(tokenizer_path)
         width = 2 if len(tokenizer.ends) <= 1 << 16 and end_id < 1 << 16 else 4
         end = np.array([end_id], np.uint32).tobytes()
+        block, last = _Block(TaskContext.get().partitionId() << _PART_BITS), None
         for batch in batches:
             for start, stop in slices(batch.column("text"), 1 << 22):
                 part = batch.slice(start, stop - start)
-                packed = [np.frombuffer(ids + end, np.uint32).astype(f"<u{width}") for ids in tokenizer.encode(part.column("text").to_pylist())]
-                headers = np.zeros(len(packed), RECORD)
-                headers["doc_id"], headers["has_id"] = _numbers(part.column("doc_id")), part.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-                headers["n_tokens"], headers["width"] = [len(ids) for ids in packed], width
-                yield pa.RecordBatch.from_pydict({"record": pa.array([h.tobytes() + ids.tobytes() for h, ids in zip(headers, packed)], pa.binary())})
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist())):
+                    if block.size >= BLOCK_BYTES and doc_id != last:
+                        yield block.row()
+                        block = _Block(block.number + 1)
+                    block.add(doc_id, np.frombuffer(ids + end, np.uint32).astype(f"<u{width}"))
+                    last = doc_id
+        if block.size:
+            yield block.row()
 
     spark, order = documents.sparkSession, F.col("doc_id").asc_nulls_first()
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // file_bytes))
     rows = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(files, order).sortWithinPartitions(order, "text")
-    rows.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.text(f"{folder}/ids")
+    rows.mapInArrow(blocks, f"block long, tokens long, records binary, places array<struct<{_PLACE.replace('block long, ', '')}>>") \
+        .write.parquet(f"{folder}/ids")
     _write_index(spark, folder)
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(f"{folder}/ids").select(
-        F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int").alias("file"), "content")
-
-
-def _record_places(content: memoryview) -> list[tuple[int, np.void]]:
-    """Offset and header of every record in a file."""
-    at, places = 0, []
-    while at < len(content):
-        header = np.frombuffer(content, RECORD, 1, at)[0]
-        places.append((at, header))
-        at += RECORD.itemsize + int(header["n_tokens"]) * int(header["width"]) + 1
-    return places
-
-
 def _write_index(spark: SparkSession, folder: str) -> None:
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
-                found = _record_places(memoryview(content.as_buffer()))
-                headers = np.array([header for _, header in found], RECORD)
-                changed = (headers["doc_id"][1:] != headers["doc_id"][:-1]) | (headers["has_id"][1:] != headers["has_id"][:-1])
-                first = np.flatnonzero(np.concatenate([[True], changed])) if found else np.zeros(0, int)
-                tokens = np.concatenate([[0], np.cumsum(headers["n_tokens"], dtype=np.int64)])
-                stops = np.append(first[1:], len(found)) if found else first
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(headers["doc_id"][first], mask=headers["has_id"][first] == 0), "file": pa.array(np.full(len(first), file, np.int32)),
-                    "at": pa.array(np.array([at for at, _ in found], np.int64)[first]), "records": pa.array((stops - first).astype(np.int64)),
-                    "start": pa.array(tokens[first]), "tokens": pa.array(tokens[stops] - tokens[first])})
-
     def hashed(table: pa.Table) -> pa.Table:
         keys = _keys(table["doc_id"])
         perfect = PerfectHash.of(keys)
@@ -163,41 +170,40 @@ def _write_index(spark: SparkSession, folder: str) -> None:
         return pa.table({
             "bucket": table["bucket"][:1], "levels": pa.array([levels], pa.binary()), "sizes": pa.array([sizes], pa.list_(pa.int32())),
             "prints": pa.array([_prints(keys)[by_slot].tobytes()], pa.binary()),
-            **{name: pa.array([_numbers(table[name])[by_slot]], pa.list_(pa.int64())) for name in ("file", "at", "records", "start")}})
-
-    ensure_checkpoint_dir(spark)
-    found = _files(spark, folder).mapInArrow(places, f"{_PLACE}, tokens long").checkpoint()
-    # one row per file: the number of ids in all files before it
-    sizes = found.groupBy("file").agg(F.sum("tokens").alias("tokens"))
-    before = sizes.select("file", (F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")).alias("before"))
-    buckets = -(-found.count() // BUCKET_KEYS) or 1
-    found.join(before, "file").select("doc_id", "file", "at", "records", (F.col("start") + F.col("before")).alias("start"), _bucket(buckets).alias("bucket")) \
-        .groupBy("bucket").applyInArrow(
-            hashed, "bucket int, levels binary, sizes array<int>, prints binary, file array<long>, at array<long>, records array<long>, start array<long>") \
+            **{name: pa.array([_numbers(table[name])[by_slot]], pa.list_(pa.int64())) for name in _FOUND}})
+
+    blocks = spark.read.parquet(f"{folder}/ids").withColumn("part", F.shiftright("block", _PART_BITS))
+    # ids in all blocks before: those of the same file, and those of the files before, one row each
+    sizes = blocks.groupBy("part").agg(F.sum("tokens").alias("n"))
+    files = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("files_before"))
+    own = F.sum("tokens").over(Window.partitionBy("part").orderBy("block")) - F.col("tokens")
+    before = blocks.select("part", "block", own.alias("before")).join(files, "part").select("block", (F.col("before") + F.col("files_before")).alias("before"))
+    places = blocks.select("block", F.explode("places").alias("place"))
+    buckets = -(-places.count() // BUCKET_KEYS) or 1
+    places.join(before, "block").select("place.doc_id", "block", "place.at", "place.records", (F.col("place.start") + F.col("before")).alias("start")) \
+        .withColumn("bucket", _bucket(buckets)).groupBy("bucket").applyInArrow(
+            hashed, f"bucket int, levels binary, sizes array<int>, prints binary, {', '.join(f'{name} array<long>' for name in _FOUND)}") \
         .withColumn("buckets", F.lit(buckets)).write.parquet(f"{folder}/index")
 
 
 def record_places(keys: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, file, at, records, start)`` of the ids in ``keys``: file and byte of
+    """``(doc_id, block, at, records, start)`` of the ids in ``keys``: block and byte of
     the first of its ``records``, and the number of token ids in all records before.
 
     An id that no document has gives no row, but for about one in four billion,
     whose place belongs to another id.
     """
-    spark = keys.sparkSession
-    index = spark.read.parquet(f"{folder}/index")
+    index = keys.sparkSession.read.parquet(f"{folder}/index")
     first = index.select("buckets").first()
 
     def look_up(wanted: pa.Table, index: pa.Table) -> pa.Table:
-        row = {name: index[name][0] for name in index.column_names} if len(index) else None
-        if row is None or not len(wanted):
-            return wanted.slice(0, 0).select(["doc_id"]).append_column("file", pa.array([], pa.int32())).append_column("at", pa.array([], pa.int64())) \
-                .append_column("records", pa.array([], pa.int64())).append_column("start", pa.array([], pa.int64()))
-        keys = _keys(wanted["doc_id"])
-        slots = PerfectHash.unpacked(row["levels"].as_py(), row["sizes"].as_py()).slots(keys)
-        known = np.flatnonzero((slots >= 0) & (np.frombuffer(row["prints"].as_py(), np.uint32)[slots] == _prints(keys)))
-        place = {name: row[name].values.to_numpy()[slots[known]] for name in ("file", "at", "records", "start")}
-        return pa.table({"doc_id": wanted["doc_id"].take(pa.array(known)), **place, "file": place["file"].astype(np.int32)})
+        keys, known, place = _keys(wanted["doc_id"]), np.zeros(0, np.int64), dict.fromkeys(_FOUND, np.zeros(0, np.int64))
+        if len(index) and len(keys):
+            row = {name: index[name][0] for name in index.column_names}
+            slots = PerfectHash.unpacked(row["levels"].as_py(), row["sizes"].as_py()).slots(keys)
+            known = np.flatnonzero((slots >= 0) & (np.frombuffer(row["prints"].as_py(), np.uint32)[slots] == _prints(keys)))
+            place = {name: row[name].values.to_numpy()[slots[known]] for name in _FOUND}
+        return pa.table({"doc_id": wanted["doc_id"].take(pa.array(known)), **place})
 
     wanted = keys.select(F.col("doc_id").cast("long")).distinct().withColumn("bucket", _bucket(first["buckets"] if first else 1))
     return wanted.groupBy("bucket").cogroup(index.drop("buckets").groupBy("bucket")).applyInArrow(look_up, _PLACE)
@@ -210,9 +216,9 @@ def read_documents(keys: DataFrame, folder: str) -> DataFrame:
     the number of ids in all documents before. Only places come from the index:
     the id, the length and the token ids are read from the document's record.
     """
-    def cut(places: pa.Table, files: pa.Table) -> pa.Table:
+    def cut(places: pa.Table, blocks: pa.Table) -> pa.Table:
         rows = []
-        content = memoryview(files["content"][0].as_buffer()) if len(places) else b""
+        content = blocks["bytes"][0].as_buffer() if len(places) else b""
         for doc_id, at, records, start in zip(*(places[name].to_pylist() for name in ("doc_id", "at", "records", "start"))):
             for _ in range(records):
                 header = np.frombuffer(content, RECORD, 1, at)[0]
@@ -220,11 +226,11 @@ def read_documents(keys: DataFrame, folder: str) -> DataFrame:
                 at += RECORD.itemsize
                 if own == doc_id:
                     rows.append((own, start, n, np.frombuffer(content, f"<u{width}", n, at).astype("<u4").tobytes()))
-                at, start = at + n * width + 1, start + n
+                at, start = at + n * width, start + n
         ids, starts, sizes, packed = zip(*rows) if rows else ((), (), (), ())
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()),
                          "n_tokens": pa.array(sizes, pa.int64()), "ids": pa.array(packed, pa.binary())})
 
-    places = record_places(keys, folder)
-    return places.groupBy("file").cogroup(_files(keys.sparkSession, folder).groupBy("file")).applyInArrow(
+    blocks = keys.sparkSession.read.parquet(f"{folder}/ids").select("block", F.col("records").alias("bytes"))
+    return record_places(keys, folder).groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(
         cut, "doc_id long, start long, n_tokens long, ids binary")
