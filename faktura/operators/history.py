@@ -94,6 +94,6 @@ def apply_history(lines: DataFrame, state: HistoryState) -> DataFrame:
     )
 
 
-def rule_history_counts(sheet: DataFrame, label_col: str = "label") -> DataFrame:
-    """Lines per raw (buk, debitor, label): the lookup state of the history rule."""
-    return sheet.groupBy("buk", "debitor", label_col).agg(F.count(F.lit(1)).alias("lines"))
+def rule_history_counts(sheet: DataFrame, label_col: str = "label", keys: list[str] = HISTORY_KEYS) -> DataFrame:
+    """Lines per raw ``keys`` and label: the lookup state of history rules."""
+    return sheet.groupBy(*keys, label_col).agg(F.count(F.lit(1)).alias("lines"))

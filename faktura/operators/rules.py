@@ -9,6 +9,7 @@ single projection inside whole-stage codegen, with no Python per row.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 from functools import reduce
 from pathlib import Path
@@ -68,6 +69,17 @@ class RuleSet:
     def lookup_rules(self) -> list[Rule]:
         return [r for r in self.rules if r.kind == "feature_lookup"]
 
+    @property
+    def lookup_keys(self) -> list[str]:
+        """Every column that some history rule looks up, in order of mention."""
+        return list(dict.fromkeys(key for rule in self.lookup_rules for key in rule.lookup_keys))
+
+    @property
+    def fields(self) -> list[str]:
+        """Sheet columns that the rules read, besides the amount."""
+        named = [c.field for rule in self.rules for c in rule.conditions if c.field != "betrag_parsed"]
+        return list(dict.fromkeys([*named, *self.lookup_keys]))
+
 
 def _parse_condition(raw: dict) -> Condition | None:
     if "field" not in raw:
@@ -181,31 +193,36 @@ def rule_condition(rule: Rule, value_of, lookup_flag) -> Column:
     return F.lit(False)
 
 
-def lookup_flag_column(rule: Rule) -> str:
-    return f"_lookup_{rule.name}"
+def _count_column(rule: Rule) -> str:
+    """Rules that look up the same columns and action share one count."""
+    return f"_lookup_{zlib.crc32(repr((rule.lookup_keys, rule.lookup_action)).encode()):08x}"
+
+
+def _lookup_holds(rule: Rule) -> Column:
+    return F.coalesce(F.col(_count_column(rule)) >= rule.min_occurrences, F.lit(False))
 
 
-def attach_lookup_flags(lines: DataFrame, rules: RuleSet, history_counts: DataFrame,
-                        label_col: str = "label") -> DataFrame:
-    """Add one boolean column per history rule: the line's raw key parts occur
-    with the rule's action at least ``min_occurrences`` times in history.
+def attach_lookup_counts(lines: DataFrame, rules: list[Rule], history_counts: DataFrame, label_col: str = "label") -> DataFrame:
+    """Add how often history has the line's raw key parts with the looked-up action,
+    one column per combination of key columns and action.
 
-    ``history_counts`` is the pre-aggregated (keys..., label, lines) state;
-    only matching keys are kept before the join, and a null key part never
-    matches (plain equality, not null-safe).
+    ``history_counts`` is pre-aggregated: (keys..., label, lines) with at least the
+    columns that ``rules`` look up. Only counts that can satisfy a rule are kept
+    before the join, and a null key part never matches (plain equality, not null-safe).
     """
+    wanted: dict[str, list[Rule]] = {}
+    for rule in rules:
+        wanted.setdefault(_count_column(rule), []).append(rule)
     out = lines
-    for rule in rules.lookup_rules:
-        keys = list(rule.lookup_keys)
+    for name, sharing in wanted.items():
+        keys = list(sharing[0].lookup_keys)
         hits = (
-            history_counts.where(F.col(label_col) == rule.lookup_action)
-            .groupBy(*keys).agg(F.sum("lines").alias("_n"))
-            .where(F.col("_n") >= rule.min_occurrences)
-            .select(*[F.col(k).alias("_h_" + k) for k in keys], F.lit(True).alias(lookup_flag_column(rule)))
+            history_counts.where(F.col(label_col) == sharing[0].lookup_action)
+            .groupBy(*[F.col(k).cast("string").alias("_h_" + k) for k in keys]).agg(F.sum("lines").alias(name))
+            .where(F.col(name) >= min(rule.min_occurrences for rule in sharing))
         )
-        cond = reduce(lambda a, b: a & b, [F.col(k) == F.col("_h_" + k) for k in keys])
+        cond = reduce(lambda a, b: a & b, [F.col(k).cast("string") == F.col("_h_" + k) for k in keys])
         out = out.join(hits, on=cond, how="left").drop(*["_h_" + k for k in keys])
-        out = out.withColumn(lookup_flag_column(rule), F.coalesce(F.col(lookup_flag_column(rule)), F.lit(False)))
     return out
 
 
@@ -238,17 +255,28 @@ def cascade_column(rules: RuleSet, value_of) -> Column:
         )
     expr = None
     for r in rules.rules:
-        cond = rule_condition(r, value_of, lambda rr: F.col(lookup_flag_column(rr)))
+        cond = rule_condition(r, value_of, _lookup_holds)
         expr = F.when(cond, outcome(r)) if expr is None else expr.when(cond, outcome(r))
     return outcome(None) if expr is None else expr.otherwise(outcome(None))
 
 
+def apply_rule_sets(lines: DataFrame, rule_sets: dict[str, RuleSet], history_counts: DataFrame) -> DataFrame:
+    """Lines with the outcome of several rule sets, found in one pass.
+
+    Each set adds rule_name, rule_label, rule_confidence and allowed classes, with
+    its name in ``rule_sets`` as prefix. Equal look-ups are joined once for all.
+    """
+    counted = attach_lookup_counts(lines, [r for rules in rule_sets.values() for r in rules.lookup_rules], history_counts)
+    value_of = default_value_of(lines.columns)
+    out = counted.withColumns({f"_rule_{i}": cascade_column(rules, value_of) for i, rules in enumerate(rule_sets.values())})
+    outcomes = [F.col(f"_rule_{i}.{part}").alias(prefix + part) for i, prefix in enumerate(rule_sets)
+                for part in ("rule_name", "rule_label", "rule_confidence", "allowed")]
+    return out.select(*lines.columns, *outcomes)
+
+
 def apply_rules(lines: DataFrame, rules: RuleSet, history_counts: DataFrame) -> DataFrame:
     """Lines with rule_name, rule_label, rule_confidence and allowed classes."""
-    flagged = attach_lookup_flags(lines, rules, history_counts)
-    value_of = default_value_of(lines.columns)
-    out = flagged.withColumn("_rule", cascade_column(rules, value_of))
-    return out.select(*lines.columns, "_rule.*")
+    return apply_rule_sets(lines, {"": rules}, history_counts)
 
 
 def condition_trace(lines: DataFrame, rules: RuleSet) -> DataFrame:

@@ -64,53 +64,60 @@ def restricted_choice(probs: Column, allowed: Column) -> tuple[Column, Column]:
     return idx, value
 
 
-def score_lines(ruled: DataFrame, class_scores: DataFrame, rules: RuleSet,
-                catalog_labels: list[str]) -> DataFrame:
-    """Scored lines from rule results and the latest class probabilities.
+def decided(lines: DataFrame, rules: RuleSet, catalog_labels: list[str], prefix: str = "") -> DataFrame:
+    """Add the triage decision to lines that carry the cascade columns (their names
+    begin with ``prefix``), the raw light and ``class_probabilities``. The added
+    columns begin with ``prefix`` too."""
+    def rule(part: str) -> Column:
+        return F.col(prefix + part)
 
-    ``ruled`` carries row_id, raw ampel and the cascade columns; ``class_scores``
-    has one row per row_id with ``class_probabilities``.
-    """
     labels = label_array(catalog_labels)
-    allowed_map = allowed_indices(rules, catalog_labels)
     allowed_col = None
-    for name, idx in allowed_map.items():
+    for name, idx in allowed_indices(rules, catalog_labels).items():
         arr = F.array(*[F.lit(i) for i in idx]).cast("array<int>")
-        cond = F.col("rule_name") == name
+        cond = rule("rule_name") == name
         allowed_col = F.when(cond, arr) if allowed_col is None else allowed_col.when(cond, arr)
     if allowed_col is None:
         allowed_col = F.lit(None).cast("array<int>")
 
     probs = F.col("class_probabilities")
-    joined = ruled.join(class_scores.select("row_id", "class_probabilities"), "row_id", "left")
     ml_idx = argmax_index(probs)
     restricting = F.col("_allowed").isNotNull() & (F.size(F.col("_allowed")) > 0)
     r_idx, r_val = restricted_choice(probs, F.col("_allowed"))
-    defers = F.col("rule_label").isNull()
+    defers = rule("rule_label").isNull()
     is_fallback = defers & ~restricting
     rule_source = (
-        F.when(F.col("rule_name") == "no_match", F.lit(None))
+        F.when(rule("rule_name") == "no_match", F.lit(None))
         .when(is_fallback, F.lit(None))
         .when(defers, F.concat(F.lit(RESTRICTED_PREFIX), F.coalesce(F.col("ampel"), F.lit(""))))
-        .otherwise(F.col("rule_name"))
+        .otherwise(rule("rule_name"))
     )
-    rule_pred = F.when(defers, pick(labels, r_idx + 1)).otherwise(F.col("rule_label"))
-    rule_conf = F.when(defers, r_val).otherwise(F.col("rule_confidence"))
-    scored = joined.withColumn("_allowed", allowed_col).select(
-        "row_id",
-        pick(labels, ml_idx + 1).alias("ml_prediction"),
-        pick(probs, ml_idx + 1).alias("ml_confidence"),
-        rule_source.alias("rule_source"),
-        F.when(rule_source.isNotNull(), rule_pred).alias("rule_prediction"),
-        F.when(rule_source.isNotNull(), rule_conf).alias("rule_confidence"),
-        "class_probabilities",
-    )
-    final_pred = F.when(F.col("rule_source").isNotNull(), F.col("rule_prediction")).otherwise(F.col("ml_prediction"))
-    final_conf = F.when(F.col("rule_source").isNotNull(), F.col("rule_confidence")).otherwise(F.col("ml_confidence"))
+    rule_pred = F.when(defers, pick(labels, r_idx + 1)).otherwise(rule("rule_label"))
+    rule_conf = F.when(defers, r_val).otherwise(rule("rule_confidence"))
+    scored = lines.withColumn("_allowed", allowed_col).withColumns({
+        prefix + "ml_prediction": pick(labels, ml_idx + 1),
+        prefix + "ml_confidence": pick(probs, ml_idx + 1),
+        prefix + "rule_source": rule_source,
+        prefix + "rule_prediction": F.when(rule_source.isNotNull(), rule_pred),
+        prefix + "rule_confidence": F.when(rule_source.isNotNull(), rule_conf),
+    }).drop("_allowed")
+    by_rule = rule("rule_source").isNotNull()
     return scored.withColumns({
-        "final_prediction": final_pred,
-        "final_confidence": final_conf,
-    }).withColumn("review_score", F.lit(1.0) - clip01("final_confidence"))
+        prefix + "final_prediction": F.when(by_rule, rule("rule_prediction")).otherwise(rule("ml_prediction")),
+        prefix + "final_confidence": F.when(by_rule, rule("rule_confidence")).otherwise(rule("ml_confidence")),
+    })
+
+
+def score_lines(ruled: DataFrame, class_scores: DataFrame, rules: RuleSet,
+                catalog_labels: list[str]) -> DataFrame:
+    """Scored lines from rule results and the latest class probabilities.
+
+    ``ruled`` carries row_id, raw ampel and the cascade columns; ``class_scores``
+    has one row per row_id with ``class_probabilities``.
+    """
+    joined = ruled.join(class_scores.select("row_id", "class_probabilities"), "row_id", "left")
+    scored = decided(joined, rules, catalog_labels).withColumn("review_score", F.lit(1.0) - clip01("final_confidence"))
+    return scored.select(*SCORED_COLUMNS, "class_probabilities")
 
 
 def scored_columns(df: DataFrame) -> DataFrame:

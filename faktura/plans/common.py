@@ -9,7 +9,7 @@ from faktura.conf.constants import TARGET_COL
 from faktura.functions.labels import canonical_label, label_array, pick
 from faktura.functions.parsing import binary_light_label
 from faktura.operators.columns import align_to_schema
-from faktura.operators.history import rule_history_counts
+from faktura.operators.history import HISTORY_KEYS, rule_history_counts
 from faktura.operators.rules import RuleSet, apply_rules, load_rules
 from faktura.operators.scoring import argmax_index, score_lines
 from faktura.sources.scores import latest_class_scores, latest_risk_scores
@@ -56,9 +56,16 @@ class Inputs:
         """Sheets with ``label``: the canonical action of the raw target text."""
         return self.sheets().withColumn("label", canonical_label(F.col(TARGET_COL), self.catalog.labels))
 
-    def rule_history(self) -> DataFrame:
-        """(buk, debitor, label, lines) over raw keys of all labelled lines."""
-        return rule_history_counts(self.labelled_sheets().select("buk", "debitor", "label"))
+    def rule_history(self, *rule_sets: RuleSet) -> DataFrame:
+        """Labelled lines per raw key and action, (keys..., label, lines), for all key
+        columns that the rules look up."""
+        keys = list(dict.fromkeys(key for rules in rule_sets or [self.rules] for key in rules.lookup_keys)) or HISTORY_KEYS
+        return rule_history_counts(self.labelled_sheets().select(*keys, "label"), keys=keys)
+
+    def rule_lines(self, lines: DataFrame, *rule_sets: RuleSet) -> DataFrame:
+        """The columns that rules and scoring read; missing ones are null."""
+        fields = {name: "string" for rules in rule_sets or [self.rules] for name in rules.fields}
+        return align_to_schema(lines, fields | RULE_INPUTS).select(*(fields | RULE_INPUTS))
 
     def ruled(self, lines: DataFrame) -> DataFrame:
         return apply_rules(lines, self.rules, self.rule_history())
@@ -68,8 +75,7 @@ class Inputs:
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Hybrid scoring of raw lines (rules first, then restricted model)."""
-        aligned = align_to_schema(lines, RULE_INPUTS).select(*RULE_INPUTS)
-        ruled = self.ruled(aligned)
+        ruled = self.ruled(self.rule_lines(lines))
         return score_lines(ruled, self.class_scores(), self.rules, self.catalog.labels)
 
     def scored_batch(self) -> DataFrame:

@@ -16,6 +16,7 @@ from faktura.functions.labels import canonical_label, label_array
 from faktura.functions.parsing import clean_text, parse_amount, parse_money
 from faktura.operators.evaluation import budget
 from faktura.operators.history import apply_history, fit_history
+from faktura.operators.history import rule_history_counts as count_history
 from faktura.operators.ordered import global_rank
 from faktura.operators.prepare import clean_strings
 from faktura.operators.prepare import prepare_invoices as prepare_sheet
@@ -70,12 +71,13 @@ def canonicalize_action_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_history_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """State of the history rule: lines per raw buk, debitor and canonical action."""
-    return Inputs(spark, base_dir).rule_history()
+    inp = Inputs(spark, base_dir)
+    return count_history(inp.labelled_sheets())
 
 
 def write_rule_history(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the history-rule state; batch and streaming scoring can read it back."""
-    Inputs(spark, base_dir).rule_history().write.mode("errorifexists").parquet(f"{out_dir}/rule_history_counts")
+    rule_history_counts(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/rule_history_counts")
 
 
 def apply_business_rules(spark: SparkSession, base_dir: str) -> DataFrame:

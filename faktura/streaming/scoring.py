@@ -18,8 +18,7 @@ from faktura.plans.common import Inputs
 
 def scored_stream(inp: Inputs, lines_stream: DataFrame) -> DataFrame:
     """Streaming scored lines; static history and scores come from ``inp``."""
-    cols = [c for c in ("row_id", "ampel", "betrag", "buk", "debitor") if c in lines_stream.columns]
-    ruled = apply_rules(lines_stream.select(*cols), inp.rules, inp.rule_history())
+    ruled = apply_rules(inp.rule_lines(lines_stream), inp.rules, inp.rule_history())
     return score_lines(ruled, inp.class_scores(), inp.rules, inp.catalog.labels).select(*SCORED_COLUMNS)
 
 
