@@ -58,6 +58,15 @@ def quarter_label(ts) -> Column:
     return F.when(q.isNull(), UNKNOWN_ACTION).otherwise(F.concat(F.lit("Q"), q.cast("string")))
 
 
+def daypart_de(ts) -> Column:
+    """Part of the day that an hour belongs to."""
+    hour = F.hour(_c(ts))
+    return (
+        F.when(hour.isNull(), UNKNOWN_ACTION).when(hour <= 6, "Nacht").when(hour <= 11, "Vormittag")
+        .when(hour <= 15, "Nachmittag").when(hour <= 20, "Abend").otherwise("Spät")
+    )
+
+
 def slugify(col, default: str = "massnahme") -> Column:
     """File-name slug: non-alphanumerics to ``_``, trimmed of ``_``."""
     s = F.regexp_replace(F.translate(_c(col), "äöüÄÖÜß", "aouAOUs"), r"[^0-9A-Za-z]+", "_")

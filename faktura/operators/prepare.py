@@ -65,7 +65,7 @@ def prepare_invoices(sheet: DataFrame, drop_columns: list[str] | None = None) ->
     """
     prepared = parse_sheet_columns(clean_strings(sheet))
     if drop_columns is None:
-        drop_columns = all_null_columns(clean_strings(sheet))
+        drop_columns = all_null_columns(prepared.select(*sheet.columns))  # unreadable dates count as null
     return PreparedSheet(prepared.drop(*drop_columns), list(drop_columns))
 
 

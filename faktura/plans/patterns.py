@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faktura.conf.constants import TARGET_COL
+from faktura.functions.parsing import clean_text
 from faktura.operators import patterns as pt
 from faktura.operators.ordered import ensure_checkpoint_dir
 from faktura.operators.prepare import prepared_lines
+from faktura.operators.quality import column_type_stats, detect_feature_types
+from faktura.operators.typed_patterns import TypedFeatures, typed_values
 from faktura.plans.common import Inputs
 
 
@@ -17,13 +21,16 @@ class PatternJob:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.inp = Inputs(spark, base_dir)
         ensure_checkpoint_dir(spark)
-        # the pattern rows feed quantiles, top values, class totals and the
-        # crosstab: the few needed columns are cleaned once and materialized
-        rows = pt.pattern_rows(prepared_lines(self.inp.sheets()))
-        self.rows = rows.select("row_id", "target", *pt.SOURCE_COLUMNS).checkpoint(eager=True)
         self._plan = None
         self._totals = None
         self._crosstab = None
+        self.rows = self._read_rows()
+
+    def _read_rows(self) -> DataFrame:
+        # the pattern rows feed quantiles, top values, class totals and the
+        # crosstab: the few needed columns are cleaned once and materialized
+        rows = pt.pattern_rows(prepared_lines(self.inp.sheets()))
+        return rows.select("row_id", "target", *pt.SOURCE_COLUMNS).checkpoint(eager=True)
 
     @property
     def plan(self) -> pt.FeaturePlan:
@@ -58,6 +65,51 @@ class PatternJob:
         return pt.significant_patterns(self.conditional(), self.chi())
 
 
+LIGHT_COL = "ampel"
+
+
+def detected_types(inp: Inputs) -> dict[str, str]:
+    """Type of each sheet column: one row per column reaches the driver."""
+    types = detect_feature_types(column_type_stats(inp.sheets())).select("column", "feature_type").collect()
+    return {r["column"]: r["feature_type"] for r in types}
+
+
+class TypedPatternJob(PatternJob):
+    """Patterns over every column that can give features, by its detected type. The
+    target's own column is left out."""
+
+    def _read_rows(self) -> DataFrame:
+        self.types = TypedFeatures.usable(detected_types(self.inp), (TARGET_COL, LIGHT_COL))
+        lines = pt.pattern_rows(self.inp.sheets().withColumn(LIGHT_COL, clean_text(LIGHT_COL)))
+        return typed_values(lines, self.types, "row_id", "target").checkpoint(eager=True)
+
+    @property
+    def plan(self) -> TypedFeatures:
+        if self._plan is None:
+            self._plan = TypedFeatures.fit(self.rows, self.types)
+        return self._plan
+
+
+def typed_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_id, feature, value) of every labelled line and planned feature."""
+    inp = Inputs(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    types = TypedFeatures.usable(detected_types(inp))
+    values = typed_values(inp.sheets(), types, "row_id").checkpoint()
+    items = [F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in TypedFeatures.fit(values, types).columns().items()]
+    return values.select("row_id", F.explode(F.array(*items)).alias("f")).select("row_id", "f.*")
+
+
+def typed_pattern_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per feature value, for features of every column by its detected type."""
+    return typed_feature_table(spark, base_dir).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def write_typed_features(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the feature table, one row per line and feature."""
+    typed_feature_table(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/pattern_features")
+
+
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
     job = PatternJob(spark, base_dir)
     cols = pt.calendar_columns()
@@ -100,10 +152,11 @@ def significant_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mine_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole pattern job: significant patterns with German insight sentences."""
-    job = PatternJob(spark, base_dir)
+    """Whole pattern job: column types detected, features planned from them, and the
+    significant patterns with German insight sentences."""
+    job = TypedPatternJob(spark, base_dir)
     sig = job.significant()
-    return pt.insight_sentences(sig, pt.feature_descriptions(), sum(job.totals.values()))
+    return pt.insight_sentences(sig, job.plan.descriptions(), sum(job.totals.values()))
 
 
 def write_insights(spark: SparkSession, base_dir: str, out_dir: str) -> None:
