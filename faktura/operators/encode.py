@@ -10,6 +10,7 @@ from the class counts, one number per class of the fixed action catalog.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,31 @@ def one_hot_positions(fit_df: DataFrame, apply_df: DataFrame, cols: list[str]) -
     return long.join(cats, ["feature", "category"], "inner").select("row_id", "feature", "category", "position")
 
 
+MOST_CATEGORIES = 300
+LEAST_SHARE = 0.01
+
+
+def pool_categories(df: DataFrame, cols: list[str], most: int = MOST_CATEGORIES, least_share: float = LEAST_SHARE) -> DataFrame:
+    """(feature, value, lines, category) of every distinct value of ``cols``.
+
+    The ``most`` frequent values of a column keep their name and the rest become
+    ``other``; then categories with less than ``least_share`` of the rows, ``other``
+    included, become ``infrequent``. The values stay in the cluster, however many.
+    """
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols])).alias("v")).select("v.*")
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("lines"))
+    named = [counts.where(F.col("feature") == c).orderBy(F.col("lines").desc(), "value").limit(most) for c in cols]
+    top = reduce(DataFrame.unionByName, named).select(F.col("feature").alias("of"), F.col("value").alias("named"))
+    same = (F.col("feature") == F.col("of")) & F.col("value").eqNullSafe(F.col("named"))
+    first = counts.join(top, same, "left").select("feature", "value", "lines", F.coalesce("named", F.lit("other")).alias("category"))
+    # at most `most` + 1 categories per column
+    sizes = first.groupBy("feature", "category").agg(F.sum("lines").alias("size"))
+    totals = first.groupBy("feature").agg(F.sum("lines").alias("n"))
+    rare = F.col("size") < F.col("n") * F.lit(least_share)
+    return first.join(sizes, ["feature", "category"]).join(totals, "feature") \
+        .select("feature", "value", "lines", F.when(rare, "infrequent").otherwise(F.col("category")).alias("category"))
+
+
 def class_weights(labelled: DataFrame) -> DataFrame:
     """Balanced weight n / (k * rows) per present label."""
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))

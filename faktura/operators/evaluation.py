@@ -88,6 +88,17 @@ def pr_curve(ev: DataFrame) -> DataFrame:
     return pts.unionByName(closing)
 
 
+def review_thresholds(ev: DataFrame, review_cost: float = 50.0, miss_cost: float = 500.0) -> DataFrame:
+    """Net benefit of reviewing all rows from each score upwards, and the best such
+    threshold (of equal ones the highest). Scores that are not numbers are left out."""
+    h = score_histogram(ev.where(F.col("score").isNotNull() & ~F.isnan("score"))).select(
+        F.col("score").alias("threshold"), (F.col("cum_pos") + F.col("cum_neg")).alias("reviewed"), F.col("cum_pos").alias("true_positives"))
+    benefit = F.col("true_positives") * miss_cost - (F.col("reviewed") - F.col("true_positives")) * review_cost
+    h = h.withColumn("net_benefit", benefit)
+    best = h.agg(F.max(F.struct("net_benefit", "threshold")).alias("top")).select(F.col("top.threshold").alias("_best"))
+    return h.crossJoin(F.broadcast(best)).withColumn("best", F.col("threshold") == F.col("_best")).drop("_best")  # one row
+
+
 def ranked_hits(ev: DataFrame, ks: list[float]) -> tuple[DataFrame, int, list[int]]:
     """Positives among the top ``budget(n, k)`` rows by (score desc, row_id desc)."""
     n = ev.count()

@@ -32,6 +32,10 @@ def cost_at_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev_ops.cost_at_k(Inputs(spark, base_dir).risk_eval_rows())
 
 
+def best_review_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev_ops.review_thresholds(Inputs(spark, base_dir).risk_eval_rows())
+
+
 def precision_at_k_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev_ops.precision_at_k_ranked(Inputs(spark, base_dir).risk_eval_rows())
 
