@@ -24,11 +24,19 @@ class ChatTemplate:
     order: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
         "": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)})
 
+    def __post_init__(self) -> None:
+        for mark in (self.start, self.end):
+            if len(mark) < 2 or mark[0] == mark[1] or "\\" in mark[:2] or "\n" in mark:
+                raise ValueError(f"a mark needs two different characters first, no backslash there and no line break: {mark!r}")
 
-def escape(text: Column) -> Column:
-    """No control string survives in ``text``: backslashes are doubled, and one
-    parts every ``<|``."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+
+def escape(text: Column, template: ChatTemplate) -> Column:
+    """No mark of the template survives in ``text``: backslashes are doubled, and one
+    parts the first two characters of every mark."""
+    escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for one, two in sorted({(mark[0], mark[1]) for mark in (template.start, template.end)}):
+        escaped = F.replace(escaped, F.lit(one + two), F.lit(f"{one}\\{two}"))
+    return escaped
 
 
 def unescape(text: Column) -> Column:
@@ -54,21 +62,21 @@ def chat_segments(conversations: DataFrame, template: ChatTemplate = ChatTemplat
         .withColumn("_before", F.lag("_role", 1, "").over(by_turn))
         .withColumn("in_order", F.coalesce(F.contains(allowed[F.col("_before")], F.concat(F.lit("\n"), "_role", F.lit("\n"))), F.lit(False)))
     )
-    head = F.concat(F.lit(template.start), F.replace(escape(F.col("_role")), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
+    head = F.concat(F.lit(template.start), F.replace(escape(F.col("_role"), template), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     learned = F.col("_role").isin(*template.learned)
-    parts = [(head, F.lit(False)), (escape(F.col("_text")), learned), (F.lit(template.end + "\n"), F.lit(False))]
+    parts = [(head, F.lit(False)), (escape(F.col("_text"), template), learned), (F.lit(template.end + "\n"), F.lit(False))]
     pieces = F.array(*[F.struct(F.lit(i).alias("part"), s.alias("segment"), loss.alias("loss")) for i, (s, loss) in enumerate(parts)])
     return turns.select("conv_id", "position", "in_order", F.explode(pieces).alias("p")).select(
         "conv_id", "position", "p.part", "p.segment", "p.loss", "in_order")
 
 
 def formatted_conversations(segments: DataFrame) -> DataFrame:
-    """``(conv_id, formatted, learned)``: whole training texts, and all text under
-    the loss flag as it stands there."""
+    """``(conv_id, formatted, learned, in_order)``: whole training texts, all text under
+    the loss flag as it stands there, and whether every role may follow the one before."""
     ordered = F.array_sort(F.collect_list(F.struct("position", "part", "segment", "loss")))
-    whole = segments.groupBy("conv_id").agg(ordered.alias("s"))
+    whole = segments.groupBy("conv_id").agg(ordered.alias("s"), F.bool_and("in_order").alias("in_order"))
     return whole.select("conv_id", F.array_join("s.segment", "").alias("formatted"),
-                        F.expr("array_join(filter(s, x -> x.loss).segment, '')").alias("learned"))
+                        F.expr("array_join(filter(s, x -> x.loss).segment, '')").alias("learned"), "in_order")
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:

@@ -4,7 +4,10 @@ Every source gets a target of words. Where the target exceeds the source, each
 document is taken as many whole times as surely fit; the rest of the target is
 met by a Pareto order sample: documents are ranked by their random odds over
 their odds of inclusion, and the lowest ranks are taken until the words are
-reached. The draws follow from the document ids, so reruns agree.
+reached. The odds of inclusion grow with the root of a document's size, so that
+long documents are lost less often than short ones; what they are relative to is the
+same for a whole source and follows from its target. The draws follow from the
+document ids, so reruns agree.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from faktura.operators.ordered import ensure_checkpoint_dir, global_rank
 
 WORD = r"[^\x20\x09-\x0D]+"
 CELLS = 1 << 14            # steps of the rank scale on which words are summed
+TYPICAL_SIZE = 256         # words; spreads the ranks evenly over the scale
 BROADCAST_SOURCES = 20_000
 
 
@@ -68,9 +72,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
     plan = F.broadcast(plan) if sources.count() <= BROADCAST_SOURCES else plan
     drawn = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
-    u, p = uniform("doc_id", seed=seed), F.col("chance")
-    odds = (u / (1 - u)) / (p / (1 - p))
-    open_to_chance = (p > 0) & (F.col("size") > 0)
+    u = uniform("doc_id", seed=seed)
+    odds = (u / (1 - u)) / F.sqrt(F.col("size") / TYPICAL_SIZE)
+    open_to_chance = (F.col("chance") > 0) & (F.col("size") > 0)
     settled = drawn.where(~open_to_chance).withColumn("copies", F.col("sure").cast("int"))  # needs no order, so no sort
     drawn = drawn.where(open_to_chance).withColumn("rank", odds / (1 + odds)) \
         .withColumn("cell", F.least(F.floor(F.col("rank") * CELLS), F.lit(CELLS - 1)))
@@ -86,7 +90,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
 
 
 def mixed_documents(documents: DataFrame, **how) -> DataFrame:
-    """The documents of the mix, each as many times as it was taken."""
-    copies = mix_sources(documents, **how).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), "copies").dropDuplicates(["_taken_id"])
+    """The documents of the mix, each as many times as it was taken; rows that repeat
+    an id are taken alike."""
+    copies = mix_sources(documents, **how).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies")).dropDuplicates(["_taken_id"])
     taken = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
