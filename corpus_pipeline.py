@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 2048 tokens."""
-    return packing.packed_documents(docs, jobs.vocabulary_file())
+    """Tokenize the documents and place them in sequences of 2048 tokens; each piece
+    keeps its token ids, so that sequences can be put together without the texts."""
+    return packing.packed_documents(docs, jobs.vocabulary_file(), keep_ids=True)
 
 
 STAGES = [
