@@ -116,3 +116,9 @@ def derive_due_and_light(df: DataFrame) -> DataFrame:
     if "ampel" in df.columns:
         out = out.withColumn("ampel_code", parse_traffic_light(F.col("ampel")))
     return out
+
+
+def with_digest(lines: DataFrame, name: str = "_digest") -> DataFrame:
+    """Add a 256-bit digest of all columns but the line id; null differs from empty text."""
+    content = F.to_json(F.struct(*[c for c in lines.columns if c != "row_id"]), {"ignoreNullFields": "false"})
+    return lines.withColumn(name, F.sha2(content, 256))

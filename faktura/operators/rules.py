@@ -207,19 +207,21 @@ def attach_lookup_counts(lines: DataFrame, rules: list[Rule], history_counts: Da
     one column per combination of key columns and action.
 
     ``history_counts`` is pre-aggregated: (keys..., label, lines) with at least the
-    columns that ``rules`` look up. Only counts that can satisfy a rule are kept
-    before the join, and a null key part never matches (plain equality, not null-safe).
+    columns that ``rules`` look up. Rules with the same key columns share one join,
+    whatever their actions. Only keys that can satisfy a rule are kept before it, and a
+    null key part never matches (plain equality, not null-safe).
     """
-    wanted: dict[str, list[Rule]] = {}
+    by_keys: dict[tuple[str, ...], list[Rule]] = {}
     for rule in rules:
-        wanted.setdefault(_count_column(rule), []).append(rule)
+        by_keys.setdefault(rule.lookup_keys, []).append(rule)
     out = lines
-    for name, sharing in wanted.items():
-        keys = list(sharing[0].lookup_keys)
+    for keys, sharing in by_keys.items():
+        actions = {_count_column(rule): rule.lookup_action for rule in sharing}
         hits = (
-            history_counts.where(F.col(label_col) == sharing[0].lookup_action)
-            .groupBy(*[F.col(k).cast("string").alias("_h_" + k) for k in keys]).agg(F.sum("lines").alias(name))
-            .where(F.col(name) >= min(rule.min_occurrences for rule in sharing))
+            history_counts.where(F.col(label_col).isin(list(actions.values())))
+            .groupBy(*[F.col(k).cast("string").alias("_h_" + k) for k in keys])
+            .agg(*[F.sum(F.when(F.col(label_col) == action, F.col("lines"))).alias(name) for name, action in actions.items()])
+            .where(reduce(lambda a, b: a | b, [_lookup_holds(rule) for rule in sharing]))
         )
         cond = reduce(lambda a, b: a & b, [F.col(k).cast("string") == F.col("_h_" + k) for k in keys])
         out = out.join(hits, on=cond, how="left").drop(*["_h_" + k for k in keys])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faktura.conf.constants import UNKNOWN_ACTION
 from faktura.functions.labels import label_array, pick
 from faktura.functions.parsing import binary_light_label, clean_text
+from faktura.operators.columns import with_digest
 from faktura.operators.history import HISTORY_KEYS, MIN_RATE_SAMPLES
 from faktura.operators.ordered import rank_within
 from faktura.operators.scoring import argmax_index
@@ -86,18 +87,12 @@ def thin_history_groups(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("new").alias("batch_lines"), F.sum(F.when(neutral, F.col("new")).otherwise(0)).alias("neutral_batch_lines"))
 
 
-def _with_digest(lines: DataFrame) -> DataFrame:
-    """Add a 256-bit digest of all columns but the line id; null differs from empty text."""
-    content = F.to_json(F.struct(*[c for c in lines.columns if c != "row_id"]), {"ignoreNullFields": "false"})
-    return lines.withColumn("_digest", F.sha2(content, 256))
-
-
 def drop_reexported_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The line kept of each group of repeated exports, with the size of the group.
 
     Only ids and digests are shuffled, not the lines.
     """
-    lines = _with_digest(load_invoice_sheets(spark, base_dir))
+    lines = with_digest(load_invoice_sheets(spark, base_dir))
     return lines.groupBy("source_file", "_digest").agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies")) \
         .select("source_file", "row_id", "copies")
 
@@ -107,7 +102,7 @@ def write_without_reexports(spark: SparkSession, base_dir: str, out_dir: str) ->
     lines = load_invoice_sheets(spark, base_dir)
     lines.join(drop_reexported_lines(spark, base_dir), ["source_file", "row_id"], "left_semi").select(lines.columns) \
         .write.mode("errorifexists").parquet(f"{out_dir}/kept_lines")
-    ids = _with_digest(lines).select("source_file", "row_id", "_digest")
+    ids = with_digest(lines).select("source_file", "row_id", "_digest")
     kept = ids.groupBy("source_file", "_digest").agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     ids.join(kept, ["source_file", "_digest"]).where("row_id <> kept_row_id").select("source_file", "row_id", "kept_row_id") \
         .write.mode("errorifexists").parquet(f"{out_dir}/removed_lines")
