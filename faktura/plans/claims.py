@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faktura.functions.parsing import clean_text, parse_amount, parse_date
 from faktura.operators.columns import with_digest
+from faktura.operators.ordered import ensure_checkpoint_dir
 from faktura.plans.triage import load_invoice_sheets
 
 USUAL_MONTHS = 12
@@ -60,7 +61,9 @@ def resubmitted_claims(lines: DataFrame) -> DataFrame:
 
 def find_resubmitted_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
     """New invoice lines whose claim was already submitted, to stop a second purchase."""
-    return resubmitted_claims(claim_lines(spark, base_dir))
+    ensure_checkpoint_dir(spark)
+    # each kind of group reads the lines again, so they are parsed and digested once
+    return resubmitted_claims(claim_lines(spark, base_dir).drop("month").checkpoint(eager=True))
 
 
 def volume_jumps(lines: DataFrame) -> DataFrame:

@@ -47,3 +47,7 @@ def test_band_edges_are_figures_of_the_table(spark):
     figures = spark.createDataFrame([(float(v),) for v in [1, 1, 1, 1, 5, 6, 7, 8, 9, 10]] + [(None,)], "v double")
     assert drift.band_edges(figures, "v") == [1.0, 1.0, 1.0, 1.0, 5.0, 6.0, 7.0, 8.0, 9.0]
     assert drift.band_edges(figures.limit(0), "v") == []
+
+
+def test_lines_are_parsed_once_for_all_kinds_of_groups(spark, sf001):
+    assert not claims.find_resubmitted_invoices(spark, sf001).inputFiles()  # nothing reads the sheets again
