@@ -8,12 +8,13 @@ repeats most counts, then the shortest. A line without words ends a passage.
 Each such passage is scored by a sparse logistic regression over its words and
 word pairs, with one class per licence family and one for all other text. The
 model learns from the known notices with words left out at random, and from
-ordinary lines of the corpus. How sure it must be to name a licence is set on
-ordinary lines it has not seen.
+the ordinary lines of half of the corpus. How sure it must be to name a licence
+is set on the ordinary lines of the other half.
 
 Since a notice must repeat ``TEMPLATE_SHARE`` of a known one, it must hold one
 of a few words of it. Passages without any of these words cannot qualify and
-are not compared, which changes no result.
+are not compared, which changes no result. For the same reason the classifier
+only has to tell notices from ordinary lines that hold such a word.
 
 All of it is DataFrame work; no row leaves the JVM.
 """
@@ -37,11 +38,9 @@ from faktura.operators.ordered import ensure_checkpoint_dir
 FAMILIES = tuple(sorted(LICENCE_TEXTS))
 OTHER = len(FAMILIES)          # class of all other text
 DIMENSIONS = 1 << 13
-ORDINARY_DOCUMENTS = 3_000     # documents whose paragraphs stand for other text, at most
-PARTS = 8                      # tasks that share the sample
 VARIANTS = 40                  # damaged copies of each notice
 KEPT_WORDS = 0.9
-FALSE_ALARMS = 0.001           # share of ordinary paragraphs that may pass the classifier
+FALSE_ALARMS = 0.001           # share of all lines that may pass the classifier though ordinary
 TEMPLATE_SHARE = 0.7           # of a known notice's word pairs
 WRAPPED_LINES = 16             # lines of a wrapped notice, at most: the longest one in columns of 25
 WRAPPED_LENGTH = 2 * max(len(t) for texts in LICENCE_TEXTS.values() for t in texts)  # between its first and last line, with indents
@@ -175,31 +174,40 @@ def stating_passages(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", F.explode(taken).alias("s")).select("doc_id", "s.paragraph", "s.words", "s.shares")
 
 
-def ordinary_lines(lines: DataFrame) -> DataFrame:
-    """``(doc_id, words)`` of the lines that neither repeat half of what a notice
-    must nor consist of pieces of one, as the lines of a wrapped notice do."""
-    told = lines.select("doc_id", may_tell(F.col("line")).alias("told"), words(F.col("line")).alias("words"))
-    quoted = told.withColumn("quoted", F.when(F.col("told"), _quoted(F.col("words"))))
+def ordinary_lines(documents: DataFrame) -> DataFrame:
+    """``(doc_id, words)`` of every line with a telling word that neither repeats half
+    of what a notice must nor consists of pieces of one, as the lines of a wrapped
+    notice do."""
+    told = paragraphs(documents.where(may_tell(F.col("text")))).where(may_tell(F.col("line")))
+    quoted = told.select("doc_id", words(F.col("line")).alias("words")).withColumn("quoted", _quoted(F.col("words")))
     stated = F.greatest(F.array_max(_template_shares(F.col("words"), F.col("quoted"))), F.size("quoted") / F.size("words"))
-    return quoted.where(~F.col("told") | (stated < TEMPLATE_SHARE / 2)).select("doc_id", "words")
+    return quoted.where(stated < TEMPLATE_SHARE / 2).select("doc_id", "words")
 
 
-def fit(documents: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> LicenceModel:
-    """Fit on damaged notices and on the paragraphs of a bounded sample of
-    documents; half of that sample only sets how sure the model must be."""
+def _least_certainty(classifier: LogisticRegressionModel, unseen: DataFrame, lines: int) -> float:
+    """The probability that at most ``FALSE_ALARMS`` of ``lines`` exceed; ``unseen`` are the
+    ordinary ones among them that can pass at all."""
+    doubt = classifier.transform(_features(unseen)).select((1 - vector_to_array("probability")[OTHER]).alias("p")).checkpoint()
+    allowed = FALSE_ALARMS * lines / max(1, doubt.count())
+    limit = doubt.agg(F.percentile_approx("p", F.lit(max(0.0, 1 - allowed)), F.lit(100_000))).first()[0]
+    return min(max(0.5, limit or 0.0), 0.9)
+
+
+def fit(documents: DataFrame) -> LicenceModel:
+    """Fit on damaged notices and on the ordinary lines of every other document; those
+    of the rest only set how sure the model must be."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    share = min(1.0, ordinary_documents / max(1, documents.count()))
-    lines = paragraphs(documents.where(uniform("doc_id", seed=11) < share)).repartition(PARTS)
-    other = ordinary_lines(lines).withColumn("side", F.pmod(F.xxhash64("doc_id"), F.lit(2))).checkpoint()
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+    other = ordinary_lines(documents).withColumn("unseen", unseen).checkpoint()
     damaged = _notices(spark).crossJoin(F.broadcast(spark.range(VARIANTS))).select(
         "label", F.filter("words", lambda w, i: F.col("title") | (F.col("id") == 0) | (uniform("id", "words", i, seed=3) < KEPT_WORDS)).alias("words"))
-    rows = damaged.unionByName(other.where("side = 0").select(F.lit(float(OTHER)).alias("label"), "words"))
+    # a text without words is ordinary too, so that the class exists in every corpus
+    blank = spark.range(1).select(F.lit(float(OTHER)).alias("label"), F.array().cast("array<string>").alias("words"))
+    rows = damaged.unionByName(blank).unionByName(other.where("not unseen").select(F.lit(float(OTHER)).alias("label"), "words"))
     classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=2e-4, maxIter=60).fit(_features(rows))
-    unseen = _features(other.where("side = 1"))
-    doubt = classifier.transform(unseen).select((1 - vector_to_array("probability")[OTHER]).alias("p"))
-    limit = doubt.agg(F.percentile_approx("p", F.lit(1 - FALSE_ALARMS), F.lit(100_000))).first()[0]
-    return LicenceModel(classifier, min(max(0.5, limit or 0.0), 0.9))
+    lines = documents.where(unseen).agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
+    return LicenceModel(classifier, _least_certainty(classifier, other.where("unseen"), lines))
 
 
 def licence_notices(documents: DataFrame, model: LicenceModel) -> DataFrame:

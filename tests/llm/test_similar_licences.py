@@ -33,3 +33,9 @@ def test_similar_licences_are_not_named(spark):
     docs = spark.createDataFrame(list(enumerate([*SIMILAR, *KNOWN, *ordinary])), "doc_id long, text string")
     found = {r.doc_id: r.family for r in licences.licence_notices(docs, licences.fit(docs)).collect()}
     assert found == {len(SIMILAR) + i: family for i, family in enumerate(KNOWN.values())}
+
+
+def test_every_document_shapes_the_classifier(spark):
+    docs = spark.range(8_000).selectExpr("id as doc_id", "concat('She renewed her driving license in town ', id) as text")
+    seen = licences.fit(docs).classifier.summary.predictions.where(f"label = {licences.OTHER}").count()
+    assert seen == docs.where("pmod(xxhash64(doc_id), 2) = 0").count() + 1  # and the text without words
