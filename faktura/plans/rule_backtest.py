@@ -4,48 +4,57 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
-from operator import and_
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import UNKNOWN_ACTION
+from faktura.functions.labels import label_array, pick
+from faktura.operators.ordered import ensure_checkpoint_dir
 from faktura.plans.common import Inputs
 
 KEY_COLUMNS = ["land", "buk", "belegart", "debitor"]
 OCCURRENCES = [2, 5]
 
 
-def tested_rules(lines: DataFrame, key_columns: list[str] = KEY_COLUMNS, occurrences: list[int] = OCCURRENCES) -> DataFrame:
+def tested_rules(lines: DataFrame, key_columns: list[str] = KEY_COLUMNS, occurrences: list[int] = OCCURRENCES,
+                 labels: list[str] | None = None) -> DataFrame:
     """Lines decided, and decided correctly, by each history rule on ``lines(keys..., label)``.
 
     A rule looks up some of ``key_columns`` and gives its action to a line if at least
     ``min_occurrences`` other lines with the same raw keys have it. A null key never matches.
 
-    All rules are tested together from counts per key and label: a line with the rule's
-    action sees one such line less, itself. So no line is compared with another.
+    Rules are tested from counts per key and label: a line with the rule's action sees one
+    such line less, itself. So no line is compared with another. Each set of keys is counted
+    on its own, since a task that counts all of them at once holds many times the lines.
     """
-    key_sets = [c for size in range(1, len(key_columns) + 1) for c in combinations(key_columns, size)]
-    fine = lines.groupBy(*key_columns, "label").agg(F.count(F.lit(1)).alias("n"))
-    counts = fine.groupingSets([[*keys, "label"] for keys in key_sets], *key_columns, "label") \
-        .agg(F.sum("n").alias("same"), *[F.grouping(k).alias(f"_no_{k}") for k in key_columns])
-    counts = counts.where(reduce(and_, [(F.col(f"_no_{k}") == 1) | F.col(k).isNotNull() for k in key_columns])) \
-        .withColumn("lookup_key", F.concat_ws(",", *[F.when(F.col(f"_no_{k}") == 0, F.lit(k)) for k in key_columns]))
-    per_key = Window.partitionBy("lookup_key", *key_columns)  # one row per action
-    tested = counts.withColumn("all", F.sum("same").over(per_key)) \
-        .withColumn("min_occurrences", F.explode(F.array(*[F.lit(n) for n in occurrences])))
+    if labels is None:
+        labels = sorted(r["label"] for r in lines.select("label").distinct().collect())  # one per action
+    code = F.array_position(label_array(labels), F.col("label")).cast("int")
+    ensure_checkpoint_dir(lines.sparkSession)
+    fine = lines.groupBy(*key_columns, code.alias("code")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     right = F.when(F.col("same") > F.col("min_occurrences"), F.col("same")).otherwise(0)
     wrong = F.when(F.col("same") >= F.col("min_occurrences"), F.col("all") - F.col("same")).otherwise(0)
-    return tested.groupBy("lookup_key", F.col("label").alias("action"), "min_occurrences") \
-        .agg(F.sum(right + wrong).alias("decided"), F.sum(right).alias("correct")).where("decided > 0") \
+
+    def tested(keys: tuple[str, ...]) -> DataFrame:
+        counts = fine.dropna(subset=list(keys)).groupBy(*keys, "code").agg(F.sum("n").alias("same"))
+        seen = counts.withColumn("all", F.sum("same").over(Window.partitionBy(*keys)))  # one row per action
+        return seen.withColumn("min_occurrences", F.explode(F.array(*[F.lit(n) for n in occurrences]))) \
+            .groupBy(F.lit(",".join(keys)).alias("lookup_key"), "code", "min_occurrences") \
+            .agg(F.sum(right + wrong).alias("decided"), F.sum(right).alias("correct")).where("decided > 0")
+
+    key_sets = [c for size in range(1, len(key_columns) + 1) for c in combinations(key_columns, size)]
+    return reduce(DataFrame.unionByName, map(tested, key_sets)) \
+        .select("lookup_key", pick(label_array(labels), F.col("code")).alias("action"), "min_occurrences", "decided", "correct") \
         .withColumn("precision", F.col("correct") / F.col("decided"))
 
 
 def backtest_history_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every possible history rule with the labelled lines it decides and how often it is right."""
-    lines = Inputs(spark, base_dir).labelled_sheets().where(F.col("label") != UNKNOWN_ACTION)
-    return tested_rules(lines.select(*KEY_COLUMNS, "label"))
+    inp = Inputs(spark, base_dir)
+    lines = inp.labelled_sheets().where(F.col("label") != UNKNOWN_ACTION)
+    return tested_rules(lines.select(*KEY_COLUMNS, "label"), labels=inp.catalog.labels)
 
 
 def write_history_rules(tested: DataFrame, path: str, least_precision: float = 0.0) -> int:

@@ -56,3 +56,9 @@ def test_a_rerun_changes_nothing(spark, sf001, tmp_path):
     one, two = (spark.read.parquet(f"{tmp_path}/{run}/training_set") for run in ("first", "second"))
     assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
     assert first == (one.where("source = 'feedback'").count(), first[0] > 100) and "betrag" in one.columns
+
+
+def test_key_sets_of_history_rules_are_counted_one_by_one(spark, capsys):
+    lines = spark.createDataFrame([("de", "1", "a"), ("de", "2", "a")], "land string, buk string, label string")
+    rule_backtest.tested_rules(lines, ["land", "buk"]).explain()
+    assert "Expand" not in capsys.readouterr().out
