@@ -195,12 +195,9 @@ def feature_long_table(rows: DataFrame, plan: FeaturePlan) -> DataFrame:
 
 def crosstab(long: DataFrame, targets: list[int]) -> DataFrame:
     """Count per (feature, value, target), including zero cells for present targets."""
-    counts = long.groupBy("feature", "value", "target").agg(F.count(F.lit(1)).alias("count"))
-    cells = long.select("feature", "value").distinct().select(
-        "feature", "value", F.explode(F.array(*[F.lit(t) for t in targets])).alias("target"))
-    return cells.join(counts, ["feature", "value", "target"], "left").select(
-        "feature", "value", F.col("target").cast("int").alias("target"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+    counts = long.groupBy("feature", "value").agg(*[F.count_if(F.col("target") == t).alias(f"n_{t}") for t in targets])
+    cells = [F.struct(F.lit(t).cast("int").alias("target"), F.col(f"n_{t}").alias("count")) for t in targets]
+    return counts.select("feature", "value", F.explode(F.array(*cells)).alias("cell")).select("feature", "value", "cell.*")
 
 
 def class_totals(rows: DataFrame) -> dict[int, int]:

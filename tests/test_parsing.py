@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,15 @@ def test_german_texts(spark):
 def test_plain_number_text(spark):
     got = _one(spark, [15000000.0, 1234.56, 50000.0, -25000000.5, None], plain_number_text, "s double")
     assert got == ["15000000.0", "1234.56", "50000.0", "-25000000.5", None]
+
+
+def test_long_words_in_notes_take_time_in_proportion_to_their_length(spark):
+    word = "a" * 300_000  # made up
+    started = time.perf_counter()
+    assert _one(spark, [word], normalize_notes) == [word]
+    assert time.perf_counter() - started < 15
+
+
+def test_adjoining_addresses_in_notes(spark):
+    # invented addresses
+    assert _one(spark, ["a.b@c.de_x@y.de z", "von x@y.de1@z.de"], normalize_notes) == ["__ __ __ __ z", "__ __ z de"]
