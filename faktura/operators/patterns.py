@@ -1,9 +1,8 @@
 """Pattern mining: generated features, crosstab, conditional probabilities,
 chi-square tests and significant patterns.
 
-All generated features go into one long table (row, feature, value), so the
-statistics of every feature come from a single aggregation instead of one
-job per column. Quantile edges and top values are a handful of numbers per
+The values of all generated features are counted in a single aggregation
+instead of one job per column, and every statistic comes from these counts. Quantile edges and top values are a handful of numbers per
 feature; they are computed distributedly and passed to the driver only as
 those few numbers.
 """
@@ -109,14 +108,12 @@ def fit_top_values(rows: DataFrame, cols=CATEGORY_COLUMNS, k: int = TOP_K) -> di
 
 def top_k_per_column(counts: DataFrame, cols, k: int) -> dict[str, list[str]]:
     """The k most frequent values of each column from (c, v, n) counts (ties:
-    smaller value); one distributed top-k per column, only k rows each reach
-    the driver."""
-    parts = [counts.where(F.col("c") == c).orderBy(F.col("n").desc(), F.col("v").asc()).limit(k) for c in cols]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+    smaller value), in one pass: tasks keep k values per column before they are
+    ranked together, and only those reach the driver."""
+    w = Window.partitionBy("c").orderBy(F.col("n").desc(), F.col("v").asc())
+    best = counts.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
     top = {c: [] for c in cols}
-    for r in sorted(union.collect(), key=lambda r: (r["c"], -r["n"], r["v"])):
+    for r in sorted(best.collect(), key=lambda r: (r["c"], r["place"])):
         top[r["c"]].append(r["v"])
     return top
 
@@ -182,20 +179,35 @@ def fit_feature_plan(rows: DataFrame) -> FeaturePlan:
     return FeaturePlan(fit_amount_edges(rows), fit_top_values(rows))
 
 
-def feature_long_table(rows: DataFrame, plan: FeaturePlan) -> DataFrame:
-    """(row_id, target, feature, value) for every generated feature, one pass."""
-    cols = plan.columns()
-    items = F.array(*[F.struct(F.lit(k).alias("feature"), v.alias("value")) for k, v in cols.items()])
-    return rows.select("row_id", "target", F.explode(items).alias("f")).select(
-        "row_id", "target", "f.feature", "f.value")
+FEATURES_AT_ONCE = 4
+
+
+def feature_counts(rows: DataFrame, columns: dict[str, Column], *by: str) -> DataFrame:
+    """(by..., feature, value, lines): how many lines have each value of each feature.
+
+    Four features are counted together first: their values form few combinations, and
+    a line then gives a quarter of the rows to count.
+    """
+    names = list(columns)
+    sets = [names[i:i + FEATURES_AT_ONCE] for i in range(0, len(names), FEATURES_AT_ONCE)]
+    values = F.array(*[F.array(*[columns[name] for name in names]) for names in sets])
+    together = rows.select(*by, F.posexplode(values).alias("set", "values")).groupBy(*by, "set", "values").agg(F.count(F.lit(1)).alias("n"))
+    features = F.get(F.array(*[F.array(*[F.lit(name) for name in names]) for names in sets]), F.col("set"))
+    single = together.select(*by, "n", F.explode(F.arrays_zip(features.alias("feature"), F.col("values").alias("value"))).alias("f"))
+    return single.groupBy(*by, F.col("f.feature").alias("feature"), F.col("f.value").alias("value")).agg(F.sum("n").alias("lines"))
 
 
 # ----------------------------------------------------------------------------
 # Statistics.
 
 def crosstab(long: DataFrame, targets: list[int]) -> DataFrame:
-    """Count per (feature, value, target), including zero cells for present targets."""
-    counts = long.groupBy("feature", "value").agg(*[F.count_if(F.col("target") == t).alias(f"n_{t}") for t in targets])
+    """Count per (feature, value, target), including zero cells for present targets.
+
+    Rows of ``long`` count once, or as often as their column ``lines`` says.
+    """
+    lines = F.col("lines") if "lines" in long.columns else F.lit(1)
+    counts = long.groupBy("feature", "value").agg(*[
+        F.sum(F.when(F.col("target") == t, lines).otherwise(0)).cast("bigint").alias(f"n_{t}") for t in targets])
     cells = [F.struct(F.lit(t).cast("int").alias("target"), F.col(f"n_{t}").alias("count")) for t in targets]
     return counts.select("feature", "value", F.explode(F.array(*cells)).alias("cell")).select("feature", "value", "cell.*")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import TARGET_COL
@@ -16,7 +16,7 @@ from faktura.plans.common import Inputs
 
 
 class PatternJob:
-    """Pattern rows, fitted feature plan and long feature table of one folder."""
+    """Pattern rows, fitted feature plan and feature counts of one folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.inp = Inputs(spark, base_dir)
@@ -44,15 +44,12 @@ class PatternJob:
             self._totals = pt.class_totals(self.rows)
         return self._totals
 
-    def long(self) -> DataFrame:
-        return pt.feature_long_table(self.rows, self.plan)
-
     def crosstab(self) -> DataFrame:
         """The crosstab feeds several statistics; it is small (features x values
         x classes) and materialized once per job."""
         if self._crosstab is None:
             ensure_checkpoint_dir(self.inp.spark)
-            self._crosstab = pt.crosstab(self.long(), sorted(self.totals)).checkpoint(eager=True)
+            self._crosstab = pt.crosstab(pt.feature_counts(self.rows, self.plan.columns(), "target"), sorted(self.totals)).checkpoint(eager=True)
         return self._crosstab
 
     def conditional(self) -> DataFrame:
@@ -90,19 +87,25 @@ class TypedPatternJob(PatternJob):
         return self._plan
 
 
-def typed_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(row_id, feature, value) of every labelled line and planned feature."""
+def _typed_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Every labelled line with its typed values, and the features planned from them."""
     inp = Inputs(spark, base_dir)
     ensure_checkpoint_dir(spark)
     types = TypedFeatures.usable(detected_types(inp))
     values = typed_values(inp.sheets(), types, "row_id").checkpoint()
-    items = [F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in TypedFeatures.fit(values, types).columns().items()]
+    return values, TypedFeatures.fit(values, types).columns()
+
+
+def typed_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_id, feature, value) of every labelled line and planned feature."""
+    values, features = _typed_lines(spark, base_dir)
+    items = [F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in features.items()]
     return values.select("row_id", F.explode(F.array(*items)).alias("f")).select("row_id", "f.*")
 
 
 def typed_pattern_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines per feature value, for features of every column by its detected type."""
-    return typed_feature_table(spark, base_dir).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("lines"))
+    return pt.feature_counts(*_typed_lines(spark, base_dir))
 
 
 def write_typed_features(spark: SparkSession, base_dir: str, out_dir: str) -> None:

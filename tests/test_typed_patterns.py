@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from faktura.operators import patterns as pt
 from faktura.operators.typed_patterns import TypedFeatures, typed_values
 from faktura.plans import patterns
 
@@ -40,3 +43,27 @@ def test_mined_patterns_use_planned_features(spark, sf001):
     found = patterns.mine_patterns(spark, sf001).collect()
     assert 0 < len(found) <= 40 and all(r.p_value <= 0.05 and "Spalte" in r.insight for r in found)
     assert not any(r.feature.startswith("ampel") for r in found)
+
+
+def test_features_are_counted_in_sets(spark):
+    rows = spark.createDataFrame([(i, i % 2, i % 3, None if i % 5 else "x") for i in range(60)], "row_id int, target int, a int, b string")
+    columns = {f"f{k}": (F.col("a") + k).cast("string") for k in range(5)} | {"b": F.col("b")}
+    got = {(r.target, r.feature, r.value): r.lines for r in pt.feature_counts(rows, columns, "target").collect()}
+    want = {}
+    for i in range(60):
+        for feature, value in [*((f"f{k}", str(i % 3 + k)) for k in range(5)), ("b", None if i % 5 else "x")]:
+            want[i % 2, feature, value] = want.get((i % 2, feature, value), 0) + 1
+    assert got == want
+
+
+def test_top_values_are_ranked_in_one_pass(spark):
+    rows = spark.createDataFrame([("b", "x"), ("b", "y"), ("a", "y"), ("a", None), ("c", None)], "p string, q string")
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            passes.add(part.num_rows)
+            yield part
+
+    assert pt.fit_top_values(rows.mapInArrow(counted, rows.schema), ["p", "q"], 2) == {"p": ["a", "b"], "q": ["nan", "y"]}
+    assert passes.value == rows.count()
