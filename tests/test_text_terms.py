@@ -2,9 +2,10 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from faktura.operators.text_features import terms
+from faktura.operators.text_features import fit_vocabulary, terms, tfidf_long, tfidf_vectors
 
 
 def test_terms_of_long_texts_take_time_in_proportion_to_their_length(spark):
@@ -15,3 +16,15 @@ def test_terms_of_long_texts_take_time_in_proportion_to_their_length(spark):
     began = time.monotonic()
     assert long.select(F.size(terms(F.col("text")))).first()[0] == 39_999
     assert time.monotonic() - began < 30
+
+
+def test_vectors_hold_the_weights_of_the_long_table(spark):
+    docs = spark.createDataFrame([
+        (1, "Rechnung fehlt, Rechnung klären"), (2, "rechnung fehlt"), (3, "bitte klären"), (4, "nur hier"), (5, None)], "row_id long, notes string")
+    vocab = fit_vocabulary(docs, "notes")
+    assert {(r["term"], r["df"]) for r in vocab.collect()} == {("rechnung", 2), ("fehlt", 2), ("rechnung fehlt", 2), ("klären", 2)}
+    terms_by_index = {r["term_index"]: r["term"] for r in vocab.collect()}
+    vectors = tfidf_vectors(docs, "notes", vocab).collect()
+    found = {(r["row_id"], terms_by_index[int(i)]): w for r in vectors for i, w in zip(r["tfidf"].indices, r["tfidf"].values)}
+    expected = {(r["row_id"], r["term"]): r["weight"] for r in tfidf_long(docs, "notes", vocab).collect()}
+    assert len(vectors) == 5 and found == pytest.approx(expected)
