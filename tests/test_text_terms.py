@@ -5,6 +5,8 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from faktura.functions.labels import _fold_table, fold_ascii, fold_ascii_col
+from faktura.functions.text import normalize_notes
 from faktura.operators.text_features import fit_vocabulary, terms, tfidf_long, tfidf_vectors
 
 
@@ -28,3 +30,17 @@ def test_vectors_hold_the_weights_of_the_long_table(spark):
     found = {(r["row_id"], terms_by_index[int(i)]): w for r in vectors for i, w in zip(r["tfidf"].indices, r["tfidf"].values)}
     expected = {(r["row_id"], r["term"]): r["weight"] for r in tfidf_long(docs, "notes", vocab).collect()}
     assert len(vectors) == 5 and found == pytest.approx(expected)
+
+
+def test_texts_fold_by_a_small_table_and_as_in_python(spark):
+    assert len(_fold_table()[0]) < 5_000  # compared anew for every text
+    texts = ["".join(map(chr, range(i, i + 256))) for i in range(0, 0xD800, 256)] + ["Prüfung", "abc", "", "ﬁn ½ 漢 é"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", fold_ascii_col("text").alias("folded")).collect()
+    assert {r["i"]: r["folded"] for r in rows} == {i: fold_ascii(t) for i, t in enumerate(texts)}
+    assert spark.range(1).select(fold_ascii_col(F.lit(None).cast("string"))).first()[0] is None
+
+
+def test_addresses_in_notes_are_masked_and_other_notes_left(spark):
+    # addresses made up for the test
+    notes = spark.createDataFrame([("Frage an max.muster@firma.example gestellt",), ("Frage @ Muster",), ("Frage gestellt",), (None,)], "text string")
+    assert [r[0] for r in notes.select(normalize_notes("text")).collect()] == ["frage __ __ gestellt", "frage muster", "frage gestellt", ""]
