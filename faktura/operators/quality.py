@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import MASK_TOKEN, SENSITIVE_KEYWORDS
-from faktura.functions.parsing import clean_text, parse_amount, parse_date, parse_traffic_light, strip
+from faktura.functions.parsing import WS_CLASS, clean_text, parse_amount, parse_date, parse_traffic_light, strip
 
 HIGH_AMOUNT = 1_000_000
 
@@ -109,7 +109,10 @@ def schema_profile(df: DataFrame) -> DataFrame:
     return out.select("column", "data_type", "non_null", pct.alias("null_pct"), "position")
 
 
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Tests of raw texts, which may stand between white space. Most texts can't be dates by
+# their first characters and need not be parsed.
+NUMERIC_TEXT = rf"^{WS_CLASS}*[+-]?[0-9]+(\.[0-9]+)?{WS_CLASS}*$"
+DATE_START = rf"^{WS_CLASS}*[0-9]{{1,4}}[./-][0-9]"
 
 
 def column_type_stats(df: DataFrame, key: str = "row_id", first_len: int = 80) -> DataFrame:
@@ -127,8 +130,8 @@ def column_type_stats(df: DataFrame, key: str = "row_id", first_len: int = 80) -
         F.count(F.lit(1)).alias("cnt"), F.min(key).alias("first_key"))
     v = F.col("value")
     nn = v.isNotNull()
-    numeric = strip(v).rlike(NUMERIC_TEXT)
-    dated = parse_date(clean_text(v)).isNotNull()
+    numeric = v.rlike(NUMERIC_TEXT)
+    dated = v.rlike(DATE_START) & parse_date(v).isNotNull()
     agg = per_value.groupBy("column").agg(
         F.sum(F.when(~nn, F.col("cnt")).otherwise(0)).alias("nulls"),
         F.count(v).alias("distinct"),

@@ -21,10 +21,9 @@ from faktura.operators.patterns import (
     EXTREME_P, QUANTILES, AmountEdges, amount_columns, calendar_columns, category_columns, fit_top_values, text_columns,
 )
 
-READ_AS = {
-    "datetime": lambda c: parse_date(clean_text(c)), "numeric": lambda c: parse_amount(clean_text(c)),
-    "categorical": clean_text, "text": clean_text, "boolean": F.col,
-}
+# Dates and amounts are parsed from the raw text: the parsers skip white space, and
+# texts that stand for null are neither.
+READ_AS = {"datetime": parse_date, "numeric": parse_amount, "categorical": clean_text, "text": clean_text, "boolean": F.col}
 
 # German descriptions of the parts, used in insight sentences.
 PART_TEXTS = {

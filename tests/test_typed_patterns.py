@@ -4,7 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from faktura.conf.constants import NULL_LIKE
+from faktura.functions.parsing import clean_text, parse_amount, parse_date, strip
 from faktura.operators import patterns as pt
+from faktura.operators.quality import column_type_stats
 from faktura.operators.typed_patterns import TypedFeatures, typed_values
 from faktura.plans import patterns
 
@@ -30,6 +33,29 @@ def test_features_follow_the_type(spark):
     assert set(found[1]) - {"row_id"} <= set(features.descriptions())
 
 
+# made up for the test: values between odd white space, and texts that only begin like one
+ODD_TEXTS = [*NULL_LIKE, None, " \t", "\u00a01.2.2025\u2003", "2025-02-03\n", "2025-02-03 04:05:06 ", "2025-02-30", "2/3/2025\x1f", "12-13-2025", "1.2.25",
+             "\u30007", "-7.5\r\n", "7\n7", "7.", "+", "1.234,5 ", " 1 234", "7 EUR", "2025-02-03 x", "x 2025-02-03"]
+
+
+def test_dates_and_amounts_are_parsed_from_raw_texts(spark):
+    lines = spark.createDataFrame([(i, x, x) for i, x in enumerate(ODD_TEXTS)], "row_id long, wann string, tage string")
+    values = typed_values(lines, {"wann": "datetime", "tage": "numeric"}, "row_id")
+    assert "lower(" not in values._jdf.queryExecution().optimizedPlan().toString()
+    cleaned = lines.select("row_id", parse_date(clean_text("wann")).alias("wann"), parse_amount(clean_text("tage")).alias("tage"))
+    assert sorted(values.collect()) == sorted(cleaned.collect()) and values.where("wann is not null").count() == 4
+
+
+def test_types_are_told_from_raw_texts(spark):
+    lines = spark.createDataFrame([(i, *[x if i == k else None for k, x in enumerate(ODD_TEXTS)]) for i in range(len(ODD_TEXTS))],
+                                  "row_id long, " + ", ".join(f"c{k} string" for k in range(len(ODD_TEXTS))))
+    stats = column_type_stats(lines)
+    assert "lower(" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    text = spark.createDataFrame([(f"c{k}", x) for k, x in enumerate(ODD_TEXTS)], "column string, x string").where("x is not null")
+    want = text.select("column", strip("x").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$").cast("double"), parse_date(clean_text("x")).isNotNull().cast("double"))
+    assert sorted(stats.where("non_null > 0").select("column", "numeric_share", "date_share").collect()) == sorted(want.collect())
+
+
 def test_every_feature_covers_every_line(spark, sf001):
     counts = patterns.typed_pattern_features(spark, sf001)
     n = patterns.Inputs(spark, sf001).sheets().count()
