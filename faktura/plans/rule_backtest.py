backtest_history_rules: shuffle each set of keys once

Symptom: The job shuffled nearly four times its input; each of the 15 sets of keys was shuffled by keys and action, then again by keys for its total.
Evidence: 1.3 million lines (0.06 GB): 234 MB of shuffle written and read, 861 CPU seconds per GB, 46 exchanges and 15 sorted windows.
Fix: The lines of each action are summed as columns of one row per key, so the total is in the same row and the second shuffle, the sort and the window are gone.
Effect: at 1 GB of input CPU 1030 -> 957 s, shuffle 2.43 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 134 -> 201 MB; at 6 GB of input CPU 4133 -> 3237 s, shuffle 16.93 -> 10.79 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 799 -> 788 s, shuffle 2.09 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 134 -> 151 MB.

@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import combinations
 
 import yaml
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faktura.conf.constants import UNKNOWN_ACTION
@@ -37,9 +37,14 @@ def tested_rules(lines: DataFrame, key_columns: list[str] = KEY_COLUMNS, occurre
     right = F.when(F.col("same") > F.col("min_occurrences"), F.col("same")).otherwise(0)
     wrong = F.when(F.col("same") >= F.col("min_occurrences"), F.col("all") - F.col("same")).otherwise(0)
 
+    # a column per action, so that a key's total needs no second shuffle
+    by_action = [F.sum(F.when(F.col("code") == i, F.col("n"))).alias(f"same_{i}") for i in range(1, len(labels) + 1)]
+    actions = F.array(*[f"same_{i}" for i in range(1, len(labels) + 1)])
+
     def tested(keys: tuple[str, ...]) -> DataFrame:
-        counts = fine.dropna(subset=list(keys)).groupBy(*keys, "code").agg(F.sum("n").alias("same"))
-        seen = counts.withColumn("all", F.sum("same").over(Window.partitionBy(*keys)))  # one row per action
+        counts = fine.dropna(subset=list(keys)).groupBy(*keys).agg(F.sum("n").alias("all"), *by_action)
+        seen = counts.select("all", F.posexplode(actions).alias("place", "same")).where("same is not null") \
+            .withColumn("code", F.col("place") + 1)
         return seen.withColumn("min_occurrences", F.explode(F.array(*[F.lit(n) for n in occurrences]))) \
             .groupBy(F.lit(",".join(keys)).alias("lookup_key"), "code", "min_occurrences") \
             .agg(F.sum(right + wrong).alias("decided"), F.sum(right).alias("correct")).where("decided > 0")

@@ -62,3 +62,10 @@ def test_key_sets_of_history_rules_are_counted_one_by_one(spark, capsys):
     lines = spark.createDataFrame([("de", "1", "a"), ("de", "2", "a")], "land string, buk string, label string")
     rule_backtest.tested_rules(lines, ["land", "buk"]).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_each_set_of_keys_is_shuffled_once(spark, capsys):
+    rows = [("de", "1", "a"), ("de", "1", "b"), (None, "1", "a"), ("de", None, "b"), (None, None, "a")]
+    rule_backtest.tested_rules(spark.createDataFrame(rows, "land string, buk string, label string"), ["land", "buk"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2 * 3 and "Window" not in plan  # by the keys, and of the few sums per action
