find_resubmitted_invoices: rank only new lines, not the whole history

Symptom: The job shuffled nearly five times its input; to name the first other line of a claim, all lines of history and batch were shuffled and ranked three times.
Evidence: 1.6 million lines (0.08 GB): 394 MB of shuffle written and read, 897 CPU seconds per GB, 18 exchanges.
Fix: Of history lines the smallest id is enough and comes with the size of the group; only new lines are ranked. Groups with equal number and amount no longer look for ids that nothing used.
Effect: at 1 GB of input CPU 1095 -> 1109 s, shuffle 4.14 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 916 -> 447 MB; at 6 GB of input CPU 7709 -> 4287 s, shuffle 24.19 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 63 -> 49 s, peak JVM execution memory of a task 984 -> 549 MB; with hot keys, at 1 GB of input CPU 1444 -> 1235 s, shuffle 4.02 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 851 -> 415 MB.

@@ -23,18 +23,23 @@ def claim_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         F.trunc(parse_date(clean_text("belegdatum")), "month").alias("month"))
 
 
-def _repeated(lines: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Size and two smallest line ids of each group of two or more lines with equal ``keys``.
+def _sizes(lines: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Size of each group of two or more lines with equal ``keys``, and its smallest id of a history line."""
+    return lines.dropna(subset=keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(f"{name}_n"), F.min(F.when(~F.col("is_new"), F.col("row_id"))).alias(f"{name}_old")).where(F.col(f"{name}_n") > 1)
 
-    Two ids are enough to name another line than the one at hand. Spark cuts each
-    group to two lines before the shuffle, so large groups stay cheap.
+
+def _repeated(lines: DataFrame, new: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The groups of ``_sizes`` with the two smallest ids of their new lines.
+
+    Two ids are enough to name another line than the new one at hand; of history lines
+    one is enough. Spark cuts each group to two lines before the shuffle, so large
+    groups stay cheap.
     """
-    known = lines.dropna(subset=keys)
-    sizes = known.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{name}_n")).where(F.col(f"{name}_n") > 1)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("row_id"))
-    first = known.select(*keys, "row_id", place.alias("_place")).where("_place <= 2") \
-        .groupBy(*keys).agg(F.min("row_id").alias(f"{name}_first"), F.max("row_id").alias(f"{name}_second"))
-    return sizes.join(first, keys)
+    first = new.dropna(subset=keys).select(*keys, "row_id", place.alias("_place")).where("_place <= 2").groupBy(*keys).agg(
+        F.min("row_id").alias(f"{name}_first"), F.max(F.when(F.col("_place") == 2, F.col("row_id"))).alias(f"{name}_second"))
+    return _sizes(lines, keys, name).join(first, keys)
 
 
 def resubmitted_claims(lines: DataFrame) -> DataFrame:
@@ -45,12 +50,14 @@ def resubmitted_claims(lines: DataFrame) -> DataFrame:
     copies of a line are in each of its groups.
     """
     new = lines.where("is_new")
-    found = new.join(_repeated(new, ["digest"], "copy"), ["digest"], "left")
-    for name, keys in {"number": ["debitor", "number"], "amount": ["debitor", "amount"], "both": ["debitor", "number", "amount"]}.items():
-        found = found.join(_repeated(lines, keys, name), keys, "left")
+    found = new.join(_repeated(new, new, ["digest"], "copy"), ["digest"], "left")
+    for name, keys in {"number": ["debitor", "number"], "amount": ["debitor", "amount"]}.items():
+        found = found.join(_repeated(lines, new, keys, name), keys, "left")
+    both = ["debitor", "number", "amount"]
+    found = found.join(_sizes(lines, both, "both"), both, "left")
     alike = F.coalesce("copy_n", F.lit(1))  # the line and its copies
-    other = [F.when(F.col(f"{name}_first") != F.col("row_id"), F.col(f"{name}_first")).otherwise(F.col(f"{name}_second"))
-             for name in ("copy", "number", "amount")]
+    other = [x for name in ("copy", "number", "amount") for x in (
+        F.col(f"{name}_old"), F.when(F.col(f"{name}_first") != F.col("row_id"), F.col(f"{name}_first")).otherwise(F.col(f"{name}_second")))]
     return found.select(
         "row_id", (alike - 1).alias("copies"),
         F.coalesce(F.col("number_n") - alike, F.lit(0)).alias("same_number"),

@@ -24,6 +24,15 @@ def test_each_other_line_counts_once(spark):
     assert claims.resubmitted_claims(spark.createDataFrame([], CLAIM)).isEmpty()
 
 
+def test_history_lines_are_only_counted(spark):
+    rows = [(i, i > 3, str(i), "d", "n1", 5.0, None) for i in (1, 2, 2, 4, 5)] + [(i, True, str(i), "e", "n1", float(i), None) for i in (7, 6, 8)] \
+        + [(3, False, "x", "e", "n2", 6.0, None), (9, False, "x", "e", "n1", 1.0, None), (10, False, "y", "h", "n1", 1.0, None), (10, False, "y", "h", "n1", 1.0, None)]
+    found = claims.resubmitted_claims(spark.createDataFrame(rows, CLAIM))
+    assert {tuple(r) for r in found.collect()} == {(4, 0, 4, 0, 1), (5, 0, 4, 0, 1), (6, 0, 3, 1, 3), (7, 0, 3, 0, 6), (8, 0, 3, 0, 6)}
+    ranked = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "row_number()" in line and "Window [" in line]
+    assert len(ranked) == 3  # copies, numbers and amounts of new lines; groups with both equal need no ids
+
+
 def test_usual_month_counts_empty_months(spark):
     lines = [("d", 2023, 1)] + [("d", 2023, 6)] * 5 + [("d", 2024, 1)] * 3 + [("e", 2024, 2)]
     rows = [(i, False, str(i), debtor, None, None, dt.date(year, month, 1)) for i, (debtor, year, month) in enumerate(lines)]
